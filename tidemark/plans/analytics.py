@@ -24,6 +24,7 @@ from tidemark.schemas import (
     STAGE_COLUMNS,
 )
 from tidemark.session import BROADCAST_ROW_LIMIT, row_count_at_most
+from tidemark.sources import incoming
 
 
 def stage_changes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -336,3 +337,32 @@ def approx_distinct_orders_per_batch(spark: SparkSession, source_dir: str) -> Da
 def approx_cdc_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated headline totals."""
     return reports.approx_headline_totals(Inputs(spark, source_dir).landed)
+
+
+# --- the queue ---------------------------------------------------------------------
+
+def read_change_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Data rows of every queued file as text, bound by header name, with file and row number."""
+    return incoming.read_change_lines(Inputs(spark, source_dir).incoming)
+
+
+def type_landing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Queued rows cast to the landing types, naming the columns whose values fail."""
+    return incoming.typed_change_lines(Inputs(spark, source_dir).incoming)
+
+
+def rejected_incoming_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Queued files holding an unparseable value, which would be rejected whole."""
+    inp = Inputs(spark, source_dir)
+    return incoming.rejected_files(incoming.typed_change_lines(inp.incoming), inp.manifest)
+
+
+def incoming_header_layouts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Header layout of each queued file: missing and extra columns, data rows."""
+    return incoming.header_layouts(Inputs(spark, source_dir).incoming)
+
+
+def pending_batches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Queued files not yet loaded, numbered in load order."""
+    inp = Inputs(spark, source_dir)
+    return incoming.pending_files(inp.incoming, inp.manifest)

@@ -189,7 +189,8 @@ def _not_null(rel: str, col: str) -> Check:
 
 
 def _accepted(rel: str, col: str, values) -> Check:
-    return Check(rel, "accepted_values", col, lambda t: check_accepted_values(t[rel], col, values))
+    return Check(rel, "accepted_values", col, lambda t: check_accepted_values(t[rel], col, values),
+                 values=tuple(values))
 
 
 def _relationship(rel: str, col: str, parent: str, field: str) -> Check:

@@ -356,3 +356,42 @@ UNION ALL SELECT 'current', 'order_id', CAST(order_id AS VARCHAR), count(*) FROM
 APPROX_DISTINCT_ORDERS_PER_BATCH_SQL = "WITH " + LANDED + """
 SELECT source_file AS batch, CAST(count(DISTINCT order_id) AS DOUBLE) AS distinct_orders
 FROM landed GROUP BY source_file"""
+
+FULL_REFRESH_SQL = "WITH " + EVENTS + """
+, batches AS (SELECT source_file, max(tx_seq) AS cutoff FROM events GROUP BY source_file)
+, snap_rows AS (SELECT b.source_file, e.order_id FROM batches b JOIN events e
+           ON e.tx_seq <= b.cutoff AND e.order_id IS NOT NULL GROUP BY b.source_file, e.order_id)
+SELECT 'dim_order' AS model_name, (SELECT count(*) FROM (SELECT DISTINCT order_id FROM events)) AS row_count
+UNION ALL SELECT 'dim_customer', (SELECT count(*) FROM (SELECT DISTINCT customer_id FROM events))
+UNION ALL SELECT 'fact_order_change', (SELECT count(*) FROM events)
+UNION ALL SELECT 'dm_open_orders', (SELECT count(*) FROM (SELECT order_id FROM events GROUP BY order_id
+                                     HAVING NOT bool_or(coalesce(op = 'D', false))))
+UNION ALL SELECT 'dm_order_as_of', (SELECT count(*) FROM snap_rows)"""
+
+REPLAY_BATCHES_SQL = "WITH " + EVENTS + """
+, files AS (SELECT source_file AS f, row_number() OVER (ORDER BY source_file) AS n
+            FROM (SELECT DISTINCT source_file FROM landed))
+, per AS (
+  SELECT files.f, files.n, e.* FROM files JOIN events e ON e.source_file <= files.f)
+, batches AS (SELECT f, source_file, max(tx_seq) AS cutoff FROM per GROUP BY f, source_file)
+, snap_rows AS (SELECT b.f, count(DISTINCT p.order_id) AS rows_b
+           FROM batches b JOIN per p ON p.f = b.f AND p.tx_seq <= b.cutoff AND p.order_id IS NOT NULL
+           GROUP BY b.f, b.source_file)
+SELECT files.f AS batch, files.n AS batch_number,
+       (SELECT count(DISTINCT coalesce(CAST(order_id AS VARCHAR), '<null>')) FROM per WHERE per.f = files.f) AS dim_order,
+       (SELECT count(DISTINCT coalesce(CAST(customer_id AS VARCHAR), '<null>')) FROM per WHERE per.f = files.f) AS dim_customer,
+       (SELECT count(*) FROM per WHERE per.f = files.f) AS fact_order_change,
+       (SELECT count(*) FROM (SELECT order_id FROM per WHERE per.f = files.f GROUP BY order_id
+                              HAVING NOT bool_or(coalesce(op = 'D', false)))) AS dm_open_orders,
+       (SELECT coalesce(sum(rows_b), 0) FROM snap_rows WHERE snap_rows.f = files.f) AS dm_order_as_of
+FROM files"""
+
+RECOVER_INTERRUPTED_LOAD_SQL = """
+SELECT source_file, count(*) AS row_count FROM order_change_log
+WHERE source_file NOT IN (SELECT source_file FROM loaded_files) GROUP BY source_file"""
+
+PENDING_BATCHES_SQL = """
+SELECT stem AS source_file, row_number() OVER (ORDER BY stem) AS queue_position
+FROM (SELECT DISTINCT regexp_replace(file_name, '\\.csv$', '') AS stem FROM incoming_lines)
+WHERE stem NOT IN (SELECT source_file FROM loaded_files)"""
+

@@ -47,3 +47,17 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataF
     if row_count_at_most(df, limit):
         return F.broadcast(df)
     return df
+
+
+def spread_thin_scan(df: DataFrame, *cols: str) -> DataFrame:
+    """Hash-spread a scan that arrived in fewer partitions than the cluster has cores.
+
+    A source stored as a few large row groups gives few map tasks, and the partial
+    aggregation after it then runs on a handful of cores. Spreading by a hash of unique
+    columns is deterministic, so a retried task rebuilds the same partitions. A scan of
+    many files already has enough partitions and is returned as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores * 2, F.xxhash64(*cols))

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.schemas import AUDIT_SCHEMA, LANDING_COLUMNS, LANDING_SCHEMA, MANIFEST_SCHEMA
-from tidemark.session import broadcast_if_small
+from tidemark.session import BROADCAST_ROW_LIMIT, row_count_at_most
 
 OWN_MANIFEST_SCHEMA = T.StructType(
     MANIFEST_SCHEMA.fields
@@ -72,6 +72,8 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.base = base or BaseTables()
         self._epoch: int | None = None
+        self._runs: dict[tuple[str, str, int], str] | None = None
+        self._small: dict[str, bool] = {}
 
     # -- low-level folders -----------------------------------------------------------
 
@@ -96,6 +98,16 @@ class Warehouse:
     def _rows(self, rows: list[tuple], schema: T.StructType) -> DataFrame:
         return self.spark.createDataFrame(rows, schema)
 
+    def _broadcast_small(self, name: str, df: DataFrame) -> DataFrame:
+        """Broadcast one of the warehouse's per-file logs once its size has been checked.
+
+        The manifest and the discard log hold one row per file and grow by a few rows per
+        load, so the check is made once per warehouse object.
+        """
+        if name not in self._small:
+            self._small[name] = row_count_at_most(df, BROADCAST_ROW_LIMIT)
+        return F.broadcast(df) if self._small[name] else df
+
     # -- epochs ----------------------------------------------------------------------
 
     def epoch(self) -> int:
@@ -147,14 +159,14 @@ class Warehouse:
             rows = rows.unionByName(p)
         discarded = self.read_log("discarded", DISCARDED_SCHEMA)
         keep = F.coalesce(F.col("load_id"), F.lit(""))
-        gone = broadcast_if_small(discarded.select(
+        gone = self._broadcast_small("discarded", discarded.select(
             F.col("source_file").alias("_d_file"), F.coalesce("load_id", F.lit("")).alias("_d_load")
         ))
         return rows.join(gone, (rows["source_file"] == gone["_d_file"]) & (keep == gone["_d_load"]), "left_anti")
 
     def landed(self) -> DataFrame:
         """The landed log: rows of the loads the manifest records in this epoch."""
-        listed = broadcast_if_small(self.manifest_rows().select(
+        listed = self._broadcast_small("manifest", self.manifest_rows().select(
             F.col("source_file").alias("_m_file"), F.coalesce("load_id", F.lit("")).alias("_m_load")
         ))
         rows = self.landing_rows()
@@ -194,13 +206,22 @@ class Warehouse:
         """Point ``kind`` ('state' or 'published') of each table at the run's version."""
         epoch = self.epoch()
         self.append_log("catalog", self._rows([(n, run_id, epoch, at, kind) for n in names], CATALOG_SCHEMA))
+        runs = self._catalog()
+        for n in names:
+            runs[(n, kind, epoch)] = run_id
+
+    def _catalog(self) -> dict[tuple[str, str, int], str]:
+        """Newest run per (table, kind, epoch), read once; this object's publishes keep it current."""
+        if self._runs is None:
+            cat = self.read_log("catalog", CATALOG_SCHEMA)
+            latest = cat.groupBy("table_name", "kind", "epoch").agg(
+                F.max_by("run_id", F.struct("published_at", "run_id")).alias("run_id")
+            )
+            self._runs = {(r["table_name"], r["kind"], r["epoch"]): r["run_id"] for r in latest.collect()}
+        return self._runs
 
     def current_run(self, name: str, kind: str = "state") -> str | None:
-        cat = self.read_log("catalog", CATALOG_SCHEMA).where(
-            (F.col("table_name") == name) & (F.col("epoch") == F.lit(self.epoch())) & (F.col("kind") == kind)
-        )
-        row = cat.orderBy(F.desc("published_at"), F.desc("run_id")).select("run_id").first()
-        return None if row is None else row[0]
+        return self._catalog().get((name, kind, self.epoch()))
 
     def table(self, name: str, kind: str = "state") -> DataFrame | None:
         """The table's current version of the given kind, or None if there is none."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.schemas import LANDING_COLUMNS, STAGE_COLUMNS
-from tidemark.session import broadcast_if_small
+from tidemark.session import broadcast_if_small, spread_thin_scan
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -22,7 +22,8 @@ def landed_log(change_log: DataFrame, manifest: DataFrame) -> DataFrame:
     partitioned by ``source_file`` is then pruned to the listed files at run time.
     """
     listed = broadcast_if_small(manifest.select("source_file").distinct())
-    return change_log.select(*LANDING_COLUMNS).join(listed, "source_file", "left_semi").select(*LANDING_COLUMNS)
+    rows = change_log.select(*LANDING_COLUMNS).join(listed, "source_file", "left_semi").select(*LANDING_COLUMNS)
+    return spread_thin_scan(rows, "source_file", "row_num")
 
 
 def record_key(file_col: str = "source_file", row_col: str = "row_num"):

@@ -14,6 +14,7 @@ that carries it forward holds at most one row per interval, so a hot key stays s
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Sequence
 
 import numpy as np
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.compare import any_differs, is_op
 from tidemark.schemas import DELETE_OP
-from tidemark.session import BROADCAST_ROW_LIMIT, broadcast_if_small, row_count_at_most
+from tidemark.session import BROADCAST_ROW_LIMIT, broadcast_if_small
 
 # Above this many distinct cut-offs the comparison tree would be too large to compile,
 # and intervals are found with a vectorised search in Arrow batches instead.
@@ -68,17 +69,21 @@ def interval_index(value: Column, cuts: Sequence[int]) -> Column:
 class CutoffIntervals:
     """The distinct cut-offs of a set of batches and each batch's interval index.
 
-    The batch table has one row per file, so its size is checked before its values are
-    brought to the driver to build the search.
+    The batch table has one row per file. It is brought to the driver once, after a
+    bounded read shows it is within ``limit`` rows, to build the search; the batch table
+    used in joins is rebuilt from those rows, so the events are not recomputed for it.
     """
 
     def __init__(self, cutoffs: DataFrame, limit: int = BROADCAST_ROW_LIMIT):
-        if not row_count_at_most(cutoffs, limit):
+        rows = cutoffs.select("batch", "cutoff_tx_seq").limit(limit + 1).collect()
+        if len(rows) > limit:
             raise ValueError(f"more than {limit} batches; snapshot fewer batches at a time")
-        values = sorted({r[0] for r in cutoffs.select("cutoff_tx_seq").distinct().collect()})
+        values = sorted({r["cutoff_tx_seq"] for r in rows})
         self.cuts = values
-        self.batches = cutoffs.select(
-            "batch", "cutoff_tx_seq", interval_index(F.col("cutoff_tx_seq"), values).alias("_k")
+        spark = cutoffs.sparkSession
+        self.batches = spark.createDataFrame(
+            [(r["batch"], r["cutoff_tx_seq"], bisect_left(values, r["cutoff_tx_seq"])) for r in rows],
+            "batch string, cutoff_tx_seq bigint, _k int",
         )
 
     @property

@@ -23,7 +23,7 @@ from tidemark.schemas import (
     PAYLOAD_COLUMNS,
     STAGE_COLUMNS,
 )
-from tidemark.session import BROADCAST_ROW_LIMIT, row_count_at_most
+from tidemark.session import BROADCAST_ROW_LIMIT
 from tidemark.sources import incoming
 
 
@@ -98,13 +98,7 @@ def _value_rows(frames: list[DataFrame]) -> DataFrame:
 def check_unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every duplicated value of the nine key columns of a build."""
     t = Inputs(spark, source_dir).build().tables()
-    return _value_rows([
-        quality.check_unique(t[rel], col).select(
-            F.lit(rel).alias("relation"), F.lit(col).alias("column_name"),
-            F.col(col).cast("string").alias("value"), F.col("occurrences").cast("bigint").alias("occurrences"),
-        )
-        for rel, col in orders.UNIQUE_CHECKS
-    ])
+    return quality.duplicated_values(t, orders.UNIQUE_CHECKS)
 
 
 def check_not_null_columns(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -189,7 +183,7 @@ def first_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Events kept from a file below the cut-off of an earlier-named file."""
-    return timeline.late_arrivals(Inputs(spark, source_dir).events)
+    return timeline.late_arrivals(Inputs(spark, source_dir).kept_events)
 
 
 def manifest_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -223,25 +217,25 @@ def batch_cutoffs(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def state_as_of_batches(spark: SparkSession, source_dir: str) -> DataFrame:
     """State of every order at every batch cut-off."""
-    return orders.order_as_of(Inputs(spark, source_dir).events)
+    return orders.order_as_of(Inputs(spark, source_dir).kept_events)
 
 
 def as_of_counts_per_batch(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per batch: orders in its snapshot, deleted and open."""
-    return asof.as_of_counts(Inputs(spark, source_dir).events)
+    return asof.as_of_counts(Inputs(spark, source_dir).kept_events)
 
 
 def snapshot_changes_between_batches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders that appeared, changed or dropped out between consecutive batch snapshots."""
-    return asof.snapshot_changes(Inputs(spark, source_dir).events)
+    return asof.snapshot_changes(Inputs(spark, source_dir).kept_events)
 
 
 def middle_batch_cutoff(events: DataFrame) -> int | None:
     """Cut-off of the file at position ceil(n/2), by name, among the n files holding events."""
     cuts = asof.batch_cutoffs(events)
-    if not row_count_at_most(cuts, BROADCAST_ROW_LIMIT):
+    rows = cuts.orderBy("batch").select("cutoff_tx_seq").limit(BROADCAST_ROW_LIMIT + 1).collect()
+    if len(rows) > BROADCAST_ROW_LIMIT:
         raise ValueError("too many batches to pick the middle one on the driver")
-    rows = cuts.orderBy("batch").select("cutoff_tx_seq").collect()
     if not rows:
         return None
     return rows[math.ceil(len(rows) / 2) - 1][0]
@@ -250,11 +244,12 @@ def middle_batch_cutoff(events: DataFrame) -> int | None:
 def state_as_of_sequence(spark: SparkSession, source_dir: str, cutoff: int | None = None) -> DataFrame:
     """Point-in-time state of every order at a sequence number (default: the middle batch's cut-off)."""
     inp = Inputs(spark, source_dir)
+    ev = inp.kept_events if cutoff is None else inp.events
     if cutoff is None:
-        cutoff = middle_batch_cutoff(inp.events)
+        cutoff = middle_batch_cutoff(ev)
     if cutoff is None:
-        return orders.order_current(inp.events.limit(0))
-    return orders.order_current(inp.events.where(F.col("tx_seq") <= F.lit(cutoff)))
+        return orders.order_current(ev.limit(0))
+    return orders.order_current(ev.where(F.col("tx_seq") <= F.lit(cutoff)))
 
 
 def touched_by_last_batch(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -274,7 +269,8 @@ def touched_by_last_batch(spark: SparkSession, source_dir: str) -> DataFrame:
 def change_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each order's events in sequence beside its current state."""
     inp = Inputs(spark, source_dir)
-    return timeline.change_timeline(inp.events, inp.current)
+    ev = inp.kept_events
+    return timeline.change_timeline(ev, orders.order_current(ev))
 
 
 def events_after_delete(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -284,7 +280,7 @@ def events_after_delete(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def noop_updates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Updates whose customer, status and amount equal the order's previous event."""
-    return timeline.noop_updates(Inputs(spark, source_dir).events)
+    return timeline.noop_updates(Inputs(spark, source_dir).kept_events)
 
 
 def orders_with_customer_changes(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tidemark.plans import orders
 from tidemark.operators.dedupe import flag_deliveries
+from tidemark.session import reusable
 from tidemark.sources.tables import landed_log, read_table, stage_changes
 
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
@@ -58,6 +59,11 @@ class Inputs:
     def events(self) -> DataFrame:
         return orders.events(self.stage)
 
+    @cached_property
+    def kept_events(self) -> DataFrame:
+        """The events, written once for jobs that read them several times."""
+        return reusable(self.events)
+
     @cached_property
     def flagged(self) -> DataFrame:
         return flag_deliveries(self.landed)
@@ -73,4 +79,13 @@ class Inputs:
         return EPOCH if latest is None else latest.replace(tzinfo=timezone.utc)
 
     def build(self, run_ts: datetime | None = None) -> orders.OrderBuild:
-        return orders.build_relations(self.landed, run_ts or self.run_time)
+        """All relations of a build; events and current state are written once and reused."""
+        run_ts = run_ts or self.run_time
+        ev = self.kept_events
+        cur = reusable(orders.order_current(ev))
+        dim = orders.dim_order(cur, run_ts)
+        return orders.OrderBuild(
+            stage=self.stage, events=ev, current=cur, dim_order=dim,
+            dim_customer=orders.dim_customer(ev, run_ts), fact=orders.fact_order_change(ev, run_ts),
+            open=orders.open_orders(dim),
+        )

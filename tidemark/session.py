@@ -61,3 +61,15 @@ def spread_thin_scan(df: DataFrame, *cols: str) -> DataFrame:
     if df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores * 2, F.xxhash64(*cols))
+
+
+def reusable(df: DataFrame, label: str = "reuse") -> DataFrame:
+    """Write ``df`` once as Parquet in the shared folder and read it from there.
+
+    For a result that a job reads several times: its lineage is cut, so later reads do
+    not recompute it, and a lost executor does not lose it. Parquet keeps the write and
+    the reads columnar, unlike an RDD checkpoint of serialised rows.
+    """
+    path = fresh_dir(df.sparkSession, label)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -23,7 +23,11 @@ from tidemark.schemas import (
     PAYLOAD_COLUMNS,
     STAGE_COLUMNS,
 )
-from tidemark.session import BROADCAST_ROW_LIMIT
+from tidemark.session import BROADCAST_ROW_LIMIT, reusable
+
+# Columns the snapshot jobs need from each event.
+AS_OF_INPUT = ("order_id", "op", "status", "amount")
+
 from tidemark.sources import incoming
 
 
@@ -72,7 +76,7 @@ def dim_order(spark: SparkSession, source_dir: str) -> DataFrame:
 def dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
     """The customer dimension: every customer id seen on any event."""
     inp = Inputs(spark, source_dir)
-    return orders.dim_customer(inp.events, inp.run_time)
+    return orders.dim_customer(inp.events_of("customer_id"), inp.run_time)
 
 
 def fact_order_change(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -183,7 +187,8 @@ def first_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Events kept from a file below the cut-off of an earlier-named file."""
-    return timeline.late_arrivals(Inputs(spark, source_dir).kept_events)
+    inp = Inputs(spark, source_dir)
+    return timeline.late_arrivals(reusable(inp.events_of("order_id")))
 
 
 def manifest_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -212,22 +217,22 @@ def unrecorded_files(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def batch_cutoffs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Highest kept sequence number of each file holding events."""
-    return asof.batch_cutoffs(Inputs(spark, source_dir).events)
+    return asof.batch_cutoffs(Inputs(spark, source_dir).events_of())
 
 
 def state_as_of_batches(spark: SparkSession, source_dir: str) -> DataFrame:
     """State of every order at every batch cut-off."""
-    return orders.order_as_of(Inputs(spark, source_dir).kept_events)
+    return orders.order_as_of(reusable(Inputs(spark, source_dir).events_of(*AS_OF_INPUT)))
 
 
 def as_of_counts_per_batch(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per batch: orders in its snapshot, deleted and open."""
-    return asof.as_of_counts(Inputs(spark, source_dir).kept_events)
+    return asof.as_of_counts(reusable(Inputs(spark, source_dir).events_of("order_id", "op")))
 
 
 def snapshot_changes_between_batches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders that appeared, changed or dropped out between consecutive batch snapshots."""
-    return asof.snapshot_changes(Inputs(spark, source_dir).kept_events)
+    return asof.snapshot_changes(reusable(Inputs(spark, source_dir).events_of(*AS_OF_INPUT)))
 
 
 def middle_batch_cutoff(events: DataFrame) -> int | None:
@@ -275,17 +280,18 @@ def change_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def events_after_delete(spark: SparkSession, source_dir: str) -> DataFrame:
     """Updates and inserts that arrived for an order after its first delete."""
-    return timeline.events_after_delete(Inputs(spark, source_dir).events)
+    return timeline.events_after_delete(reusable(Inputs(spark, source_dir).events_of("order_id", "op", "status", "amount")))
 
 
 def noop_updates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Updates whose customer, status and amount equal the order's previous event."""
-    return timeline.noop_updates(Inputs(spark, source_dir).kept_events)
+    inp = Inputs(spark, source_dir)
+    return timeline.noop_updates(reusable(inp.events_of("order_id", "op", "customer_id", "status", "amount")))
 
 
 def orders_with_customer_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders whose events name more than one customer."""
-    return timeline.keys_with_moves(Inputs(spark, source_dir).events)
+    return timeline.keys_with_moves(reusable(Inputs(spark, source_dir).events_of("order_id", "customer_id")))
 
 
 # --- reports -----------------------------------------------------------------------
@@ -298,19 +304,20 @@ def batch_op_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 def cdc_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """One headline row: orders total, open, deleted, changes applied, redeliveries ignored."""
     inp = Inputs(spark, source_dir)
-    return reports.headline_totals(inp.current, inp.events, inp.flagged)
+    ev = reusable(inp.events_of("order_id", "op", "changed_at"))
+    return reports.headline_totals(apply_ops.delete_flags(ev, "order_id", "op", "changed_at"), ev, inp.flagged)
 
 
 def batch_deltas(spark: SparkSession, source_dir: str) -> DataFrame:
     """What each landed file adds to the headline totals."""
     inp = Inputs(spark, source_dir)
-    return reports.batch_deltas(inp.events, inp.flagged)
+    return reports.batch_deltas(inp.events_of("order_id", "op"), inp.flagged)
 
 
 def batch_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per landed file in name order: op counts, open orders and fact rows after loading it."""
     inp = Inputs(spark, source_dir)
-    return reports.batch_history(inp.events, inp.flagged)
+    return reports.batch_history(reusable(inp.events_of("order_id", "op")), inp.flagged)
 
 
 def sample_fact_rows(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -59,6 +59,15 @@ class Inputs:
     def events(self) -> DataFrame:
         return orders.events(self.stage)
 
+    def events_of(self, *cols: str) -> DataFrame:
+        """The events with only some payload columns.
+
+        The kept copy depends only on (file, row), so deduplicating a narrow projection
+        gives the same events while the scan reads, and the shuffle moves, only these.
+        """
+        keep = ["source_file", "row_num", "tx_seq", *[c for c in cols if c not in ("source_file", "row_num", "tx_seq")]]
+        return orders.events(self.landed.select(*keep))
+
     @cached_property
     def kept_events(self) -> DataFrame:
         """The events, written once for jobs that read them several times."""

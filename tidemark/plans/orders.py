@@ -33,6 +33,7 @@ from tidemark.schemas import (
     FACT_COLUMNS,
     OPEN_ORDER_COLUMNS,
 )
+from tidemark.session import spread_thin_scan
 from tidemark.sources.tables import stage_changes
 
 KEY = "order_id"
@@ -40,8 +41,12 @@ SEQ = "tx_seq"
 
 
 def events(stage: DataFrame) -> DataFrame:
-    """The deduplicated log: the earliest landing of each sequence number."""
-    return dedupe_changes(stage, SEQ, ("source_file", "row_num"))
+    """The deduplicated log: the earliest landing of each sequence number.
+
+    A log stored in a few large row groups arrives in few partitions; it is spread first
+    so the map-side half of the dedupe runs on every core.
+    """
+    return dedupe_changes(spread_thin_scan(stage, "source_file", "row_num"), SEQ, ("source_file", "row_num"))
 
 
 def order_current(events_df: DataFrame) -> DataFrame:

@@ -50,6 +50,8 @@ PAIRS = {
     "pending_batches": (a.pending_batches, sql.PENDING_BATCHES_SQL),
     "recover_interrupted_load": (j.recover_interrupted_load, sql.RECOVER_INTERRUPTED_LOAD_SQL),
     "full_refresh": (j.full_refresh, sql.FULL_REFRESH_SQL),
+    "clock_skew_events": (a.clock_skew_events, sql.CLOCK_SKEW_EVENTS_SQL),
+    "status_transitions": (a.status_transitions, sql.STATUS_TRANSITIONS_SQL),
 }
 
 

@@ -114,3 +114,36 @@ def late_arrivals(events: DataFrame, key: str = "order_id", seq: str = "tx_seq",
     return events.join(prior, events[batch] == prior["_f"]).where(
         F.col(seq) < F.col("prior_cutoff")
     ).select(seq, key, batch, "prior_cutoff")
+
+
+def clock_skew_events(
+    events: DataFrame, key: str = "order_id", seq: str = "tx_seq", ts: str = "changed_at"
+) -> DataFrame:
+    """Events whose source time is earlier than that of the key's previous event.
+
+    The sequence number orders events; the source clock may disagree. Each row shows how
+    far the clock went back (``skew_seconds``), so a skewed source can be traced.
+    """
+    evs = events.where(F.col(key).isNotNull() & F.col(ts).isNotNull()).select(key, seq, ts)
+    ranked = rank_and_previous(evs, key, seq, carry=[ts])
+    back = F.col(ts) < F.col(f"prev_{ts}")
+    skew = F.unix_micros(F.col(f"prev_{ts}").cast("timestamp")) - F.unix_micros(F.col(ts).cast("timestamp"))
+    return ranked.where(back).select(
+        key, seq, ts, F.col(f"prev_{seq}").alias("previous_tx_seq"), F.col(f"prev_{ts}").alias("previous_changed_at"),
+        (skew / F.lit(1_000_000)).cast("double").alias("skew_seconds"),
+    )
+
+
+def status_transitions(
+    events: DataFrame, key: str = "order_id", seq: str = "tx_seq", status: str = "status", batch: str = "source_file"
+) -> DataFrame:
+    """Per file, how many events moved an order from one status to another.
+
+    An event counts under the file it was kept from, with the status of the key's
+    previous event (NULL for a key's first event). Repeats of the same status count too.
+    """
+    evs = events.where(F.col(key).isNotNull()).select(key, seq, status, batch)
+    ranked = rank_and_previous(evs, key, seq, carry=[status])
+    return ranked.groupBy(
+        F.col(batch).alias("batch"), F.col(f"prev_{status}").alias("from_status"), F.col(status).alias("to_status")
+    ).agg(F.count("*").cast("bigint").alias("events"))

@@ -369,3 +369,13 @@ def pending_batches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Queued files not yet loaded, numbered in load order."""
     inp = Inputs(spark, source_dir)
     return incoming.pending_files(inp.incoming, inp.manifest)
+
+
+def clock_skew_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Events whose source clock reads earlier than the order's previous event."""
+    return timeline.clock_skew_events(reusable(Inputs(spark, source_dir).events_of("order_id", "changed_at")))
+
+
+def status_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per landed file, counts of status moves from the order's previous event."""
+    return timeline.status_transitions(reusable(Inputs(spark, source_dir).events_of("order_id", "status")))

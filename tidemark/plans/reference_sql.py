@@ -395,3 +395,22 @@ SELECT stem AS source_file, row_number() OVER (ORDER BY stem) AS queue_position
 FROM (SELECT DISTINCT regexp_replace(file_name, '\\.csv$', '') AS stem FROM incoming_lines)
 WHERE stem NOT IN (SELECT source_file FROM loaded_files)"""
 
+
+CLOCK_SKEW_EVENTS_SQL = "WITH " + EVENTS + """
+, prev AS (
+  SELECT order_id, tx_seq, changed_at,
+         lag(tx_seq) OVER w AS p_seq, lag(changed_at) OVER w AS p_at
+  FROM events WHERE order_id IS NOT NULL AND changed_at IS NOT NULL
+  WINDOW w AS (PARTITION BY order_id ORDER BY tx_seq)
+)
+SELECT order_id, tx_seq, changed_at, p_seq AS previous_tx_seq, p_at AS previous_changed_at,
+       CAST(epoch_us(p_at) - epoch_us(changed_at) AS DOUBLE) / 1000000 AS skew_seconds
+FROM prev WHERE changed_at < p_at"""
+
+STATUS_TRANSITIONS_SQL = "WITH " + EVENTS + """
+, prev AS (
+  SELECT source_file, status, lag(status) OVER (PARTITION BY order_id ORDER BY tx_seq) AS p_status
+  FROM events WHERE order_id IS NOT NULL
+)
+SELECT source_file AS batch, p_status AS from_status, status AS to_status, count(*) AS events
+FROM prev GROUP BY source_file, p_status, status"""

@@ -70,15 +70,23 @@ def published_views(dim: DataFrame, fact: DataFrame) -> dict[str, DataFrame]:
     return {"dm_open_orders": orders.open_orders(dim), "dm_order_as_of": orders.order_as_of(fact)}
 
 
-def published_counts(dim: DataFrame, cust: DataFrame, fact: DataFrame) -> dict[str, int]:
-    """Row counts of the five published tables; the as-of count comes from its histogram."""
-    asof_rows = asof.as_of_counts(fact).agg(F.sum("orders")).first()[0] or 0
+def published_counts(dim: DataFrame, cust: DataFrame, fact: DataFrame,
+                     written: dict[str, int] | None = None) -> dict[str, int]:
+    """Row counts of the five published tables.
+
+    Counts taken while the tables were written are used when given; open orders and the
+    as-of rows (from its per-batch histogram, without listing the snapshots) share one job.
+    """
+    written = written or {}
+    asof_rows = asof.as_of_counts(fact).select(F.col("orders").alias("n"), F.lit("asof").alias("t"))
+    open_rows = dim.where(~F.col("is_deleted")).select(F.lit(1).alias("n"), F.lit("open").alias("t"))
+    sums = {r["t"]: r["s"] for r in asof_rows.unionByName(open_rows).groupBy("t").agg(F.sum("n").alias("s")).collect()}
     return {
-        "dim_order": dim.count(),
-        "dim_customer": cust.count(),
-        "fact_order_change": fact.count(),
-        "dm_open_orders": orders.open_orders(dim).count(),
-        "dm_order_as_of": int(asof_rows),
+        "dim_order": written["dim_order"] if "dim_order" in written else dim.count(),
+        "dim_customer": written["dim_customer"] if "dim_customer" in written else cust.count(),
+        "fact_order_change": written["fact_order_change"] if "fact_order_change" in written else fact.count(),
+        "dm_open_orders": int(sums.get("open") or 0),
+        "dm_order_as_of": int(sums.get("asof") or 0),
     }
 
 
@@ -109,7 +117,7 @@ def _check_and_publish(
     failed = [r for r in results if not r["passed"]]
     at = naive_utc(run_ts)
     wh.publish(STORED, run_id, at, kind="state")
-    counts = published_counts(dim, cust, fact)
+    counts = published_counts(dim, cust, fact, wh.written)
     append_audit_once(wh, audit_rows(wh, counts, run_id, run_ts), run_id)
     if failed:
         store_failures(tables, failed, wh.failures_path(run_id))

@@ -29,7 +29,7 @@ import uuid
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -74,6 +74,7 @@ class Warehouse:
         self._epoch: int | None = None
         self._runs: dict[tuple[str, str, int], str] | None = None
         self._small: dict[str, bool] = {}
+        self.written: dict[str, int] = {}
 
     # -- low-level folders -----------------------------------------------------------
 
@@ -197,9 +198,14 @@ class Warehouse:
     # -- published tables --------------------------------------------------------------
 
     def write_version(self, name: str, df: DataFrame, run_id: str) -> DataFrame:
-        """Write a new version of a table; it is not visible until published."""
+        """Write a new version of a table; it is not visible until published.
+
+        The rows written are counted while writing and kept in ``written[name]``.
+        """
         path = self._path("versions", name, run_id)
-        df.write.mode("errorifexists").parquet(path)
+        obs = Observation()
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+        self.written[name] = int(obs.get["rows"])
         return self.spark.read.parquet(path)
 
     def publish(self, names: list[str], run_id: str, at: datetime, kind: str = "published") -> None:

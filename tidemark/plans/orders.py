@@ -214,3 +214,53 @@ ORDER_CHECKS: list[Check] = (
         Check("rules", "no_resurrection", "", lambda t: no_resurrection(t["fact"], t["dim_order"])),
     ]
 )
+
+
+def _null_safe_keys(df: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    k = keys.select(F.col(KEY).alias("_k"))
+    return df.join(k, df[KEY].eqNullSafe(k["_k"]), how).select(*df.columns)
+
+
+def update_current(prev: DataFrame, events_now: DataFrame, winners: DataFrame, stored_same: DataFrame) -> DataFrame:
+    """Current state after a batch, touching only the orders the batch changed.
+
+    ``winners`` are the kept copies of the batch's sequence numbers and ``stored_same``
+    the stored events of those numbers before the batch. An order that only gains events
+    is advanced from its current row: the latest event is a maximum, the delete flag an
+    OR and the delete time a minimum, so old and new merge without its history. An order
+    that lost an event to a copy with an earlier file name is recomputed from its events.
+    """
+    arrival = ["tx_seq", "source_file", "row_num"]
+    lost = stored_same.join(winners.select(*arrival), arrival, "left_anti")
+    gained = winners.join(stored_same.select(*arrival), arrival, "left_anti")
+    rebuild_keys = lost.select(KEY).distinct()
+    advance_keys = _null_safe_keys(gained.select(KEY).distinct(), rebuild_keys, "left_anti")
+    old_rows = _null_safe_keys(prev, advance_keys, "left_semi").select(
+        KEY, "customer_id", "status", "amount", "changed_at", F.col("latest_tx_seq").alias(SEQ),
+        F.col("is_deleted").alias("_del"), F.col("deleted_at").alias("_del_at"),
+    )
+    deleting = F.coalesce(F.col("op") == F.lit("D"), F.lit(False))
+    new_rows = _null_safe_keys(gained, advance_keys, "left_semi").select(
+        KEY, "customer_id", "status", "amount", "changed_at", SEQ,
+        deleting.alias("_del"), F.when(deleting, F.col("changed_at")).alias("_del_at"),
+    )
+    advanced = old_rows.unionByName(new_rows).groupBy(KEY).agg(
+        F.max_by(F.struct("customer_id", "status", "amount", "changed_at", SEQ), F.col(SEQ)).alias("_l"),
+        F.bool_or("_del").alias("is_deleted"),
+        F.min("_del_at").alias("deleted_at"),
+    ).select(
+        KEY, "_l.customer_id", "_l.status", "_l.amount", "_l.changed_at",
+        F.col(f"_l.{SEQ}").alias("latest_tx_seq"), "is_deleted", "deleted_at",
+    )
+    rebuilt = order_current(_null_safe_keys(events_now, rebuild_keys, "left_semi"))
+    changed = advance_keys.unionByName(rebuild_keys)
+    kept = _null_safe_keys(prev, changed, "left_anti")
+    return kept.unionByName(advanced).unionByName(rebuilt.select(*CURRENT_COLUMNS))
+
+
+def changed_orders(winners: DataFrame, stored_same: DataFrame) -> DataFrame:
+    """Orders whose kept events a batch added, replaced or removed."""
+    arrival = ["tx_seq", "source_file", "row_num"]
+    lost = stored_same.join(winners.select(*arrival), arrival, "left_anti")
+    gained = winners.join(stored_same.select(*arrival), arrival, "left_anti")
+    return lost.select(KEY).unionByName(gained.select(KEY)).distinct()

@@ -216,12 +216,11 @@ def apply_file_rows(wh: Warehouse, rows: DataFrame, files: list[str], run_ts: da
         winners.select(*STAGE_COLUMNS)
     )
     ev = wh.write_version("events", events_new, run_id)
-    touched = winners.select("order_id").unionByName(stored_same.select("order_id")).distinct()
-    touched_events = ev.join(touched, ev["order_id"].eqNullSafe(touched["order_id"]), "left_semi")
-    recomputed = orders.order_current(touched_events)
-    prev_current = wh.table("current")
-    cur_new = prev_current.join(touched, prev_current["order_id"].eqNullSafe(touched["order_id"]), "left_anti")
-    cur = wh.write_version("current", cur_new.unionByName(recomputed.select(*CURRENT_COLUMNS)), run_id)
+    cur = wh.write_version(
+        "current", orders.update_current(wh.table("current"), ev, winners, stored_same).select(*CURRENT_COLUMNS), run_id
+    )
+    touched = orders.changed_orders(winners, stored_same)
+    recomputed = cur.join(touched.select(F.col("order_id").alias("_t")), cur["order_id"].eqNullSafe(F.col("_t")), "left_semi")
     dim = upsert_by_key(wh.table("dim_order"), orders.dim_order(recomputed, run_ts), "order_id")
     cust = upsert_by_key(wh.table("dim_customer"), orders.dim_customer(winners, run_ts), "customer_id")
     fact = upsert_by_key(wh.table("fact_order_change"), orders.fact_order_change(winners, run_ts), "tx_seq")
@@ -241,7 +240,8 @@ def next_pending(wh: Warehouse, queue: DataFrame) -> str | None:
 
 
 def file_lines(queue: DataFrame, stem: str) -> DataFrame:
-    return queue.where(incoming.file_stem(F.col("file_name")) == F.lit(stem))
+    """Lines of one queued file; a plain IN on the name, so the scan can skip other files."""
+    return queue.where(F.col("file_name").isin(stem, f"{stem}.csv"))
 
 
 def load_next(wh: Warehouse, queue: DataFrame, run_ts: datetime, run_id: str | None = None) -> RunResult:

@@ -7,10 +7,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import packing, records, wordpiece
+from tidemark.llm import line_chunks, packing, quality, records, secret_scan, simhash, wordpiece
 from tidemark.session import fresh_dir
 
 SEQUENCE_SIZE = 1024
@@ -47,3 +47,37 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of every document lies in sequences of 1,024 tokens, with the CRC-32 of its ids."""
     packed = packing.pack(read(spark, folder, "documents"), byte_bpe_file(), SEQUENCE_SIZE)
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Measures and verdict of the quality rules for every document."""
+    return quality.judge(read(spark, folder, "documents"), read(spark, folder, "labels"))
+
+
+def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its fingerprint in hexadecimal digits and its near-duplicate group."""
+    found = simhash.near_duplicates(read(spark, folder, "documents"), width=3, max_bits=2)
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without passages that an earlier one holds."""
+    return line_chunks.remove_repeated_chunks(read(spark, folder, "documents"))
+
+
+def secrets_found(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts and a digest of the basic kinds, and all spans.
+
+    A span reads kind:start:end. The digest is the SHA-256 of the basic kinds' spans.
+    """
+    found = secret_scan.find_secrets(read(spark, folder, "documents"))
+    basic = [rule.kind for rule in secret_scan.BASE_RULES]
+
+    def of(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+    def written(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in basic]
+    return found.select("doc_id", *counts, F.sha2(written(of(*basic)), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))

@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from tidemark.llm.components import connected
+from tidemark.llm.text_keys import TEXT_KEY, same_text, text_key, with_text_key
 from tidemark.llm.words import text_slices
-from tidemark.session import reusable
+from tidemark.session import broadcast_if_small, reusable
 
 #: Bits of a fingerprint, and of each segment whose set bits are counted.
-BITS, SEGMENT = 64, 4
+BITS, SEGMENT = 64, 3
+#: For the first bit of each segment, the worth of its count in an embedding: room for one step below 0 and above SEGMENT.
+DIGITS = {at: (SEGMENT + 3) ** k for k, at in enumerate(range(0, BITS, SEGMENT))}
 #: White space between words, beside the plain space.
 OTHER_SPACE = b"\t\n\x0b\x0c\r"
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ" + OTHER_SPACE, b"abcdefghijklmnopqrstuvwxyz" + b" " * 5)
@@ -57,14 +60,13 @@ def fingerprints(width: int):
 
 
 def embedding(value: Column) -> Column:
-    """The number of set bits in each segment of a fingerprint, packed into one integer.
+    """The number of set bits in each segment of a fingerprint, as the digits of one integer.
 
-    Each count stands where its segment stood.
     Moving a fingerprint by one bit moves exactly one count by one, hence the Manhattan distance
     of two embeddings is never above the number of differing bits.
     """
-    counts = (F.shiftleft(F.bit_count(F.shiftright(value, at).bitwiseAND(2**SEGMENT - 1)).cast("long"), at) for at in range(0, BITS, SEGMENT))
-    return reduce(Column.bitwiseOR, counts)
+    counts = (F.bit_count(F.shiftrightunsigned(value, at).bitwiseAND(2**SEGMENT - 1)).cast("long") * digit for at, digit in DIGITS.items())
+    return reduce(Column.__add__, counts)
 
 
 def signed(value: int) -> int:
@@ -86,13 +88,14 @@ def similar_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
         raise ValueError("max_bits must be 2 or 4")
     reach = max_bits // 2
     point = embedding(F.col("fingerprint"))
-    steps = [sign << at for at in range(0, BITS, SEGMENT) for sign in (1, -1)]
+    steps = [sign * digit for digit in DIGITS.values() for sign in (1, -1)]
     moves = {0}
     for _ in range(reach):
         moves |= {m + s for m in moves for s in steps}
     near = prints.select("fingerprint", F.explode(F.transform(F.array(*map(F.lit, sorted(moves))), lambda m: point + m)).alias("point"))
     met = near.groupBy("point").agg(F.min("fingerprint").alias("low"), F.max("fingerprint").alias("high")).where("low < high")
-    candidates = reusable(near.join(met.select("point"), "point", "left_semi").select("fingerprint").distinct(), "candidates")
+    met = broadcast_if_small(reusable(met.select("point"), "met"))
+    candidates = reusable(near.join(met, "point", "left_semi").select("fingerprint").distinct(), "candidates")
 
     flips = [sum(1 << b for b in bits) for n in range(reach + 1) for bits in combinations(range(BITS), n)]
     flips = F.array(*(F.lit(signed(f)) for f in flips))
@@ -103,6 +106,19 @@ def similar_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
     return links.where((F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)).distinct()
 
 
+def grouped(docs: DataFrame, width: int, max_bits: int) -> DataFrame:
+    """For each row of ``docs`` its TEXT_KEY, fingerprint, group (``root``) and the group's smallest id."""
+    hashed = with_text_key(docs).select(*TEXT_KEY, fingerprints(width)("text").alias("fingerprint"))
+    hashed = reusable(hashed, "fingerprints")
+    prints = reusable(hashed.groupBy("fingerprint").agg(F.min("key_id").alias("least")), "prints")
+    roots = connected(similar_fingerprints(prints.select("fingerprint"), max_bits))
+    rooted = prints.join(roots, prints["fingerprint"] == roots["node"], "left")
+    rooted = reusable(rooted.select("fingerprint", "least", F.coalesce("root", "fingerprint").alias("root")), "rooted")
+    names = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
+    named = reusable(rooted.join(names, "root").select("fingerprint", "root", "component_id"), "named")
+    return hashed.join(named, "fingerprint")
+
+
 def near_duplicates(docs: DataFrame, width: int = 3, max_bits: int = 2) -> DataFrame:
     """Groups of documents whose fingerprints are linked: doc_id, fingerprint (long), component_id.
 
@@ -112,26 +128,17 @@ def near_duplicates(docs: DataFrame, width: int = 3, max_bits: int = 2) -> DataF
     are linked too, but never name a group unless it has no other rows; its component_id is
     then null. Repeated rows stay, in one group.
     """
-    hashed = reusable(docs.select(F.col("doc_id").cast("long"), fingerprints(width)("text").alias("fingerprint")), "fingerprints")
-    prints = reusable(hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("least")), "prints")
-    roots = connected(similar_fingerprints(prints.select("fingerprint"), max_bits))
-    rooted = prints.join(roots, prints["fingerprint"] == roots["node"], "left")
-    rooted = reusable(rooted.select("fingerprint", "least", F.coalesce("root", "fingerprint").alias("root")), "rooted")
-    names = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    named = reusable(rooted.join(names, "root").select("fingerprint", "component_id"), "named")
-    return hashed.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return grouped(docs, width, max_bits).select(F.col("key_id").alias("doc_id"), "fingerprint", "component_id")
 
 
 def keep_one(docs: DataFrame, width: int = 3, max_bits: int = 2) -> DataFrame:
     """The rows of ``docs`` without near-duplicates: of each group the one with the smallest doc_id.
 
-    All columns stay. Rows that repeat a kept doc_id stay only once. A group whose rows all lack
-    a doc_id keeps one of them.
+    All columns stay. Among rows of one id a hash of the text decides; rows that repeat both stay
+    only once. A group whose rows all lack an id keeps one of them.
     """
-    named = near_duplicates(docs, width, max_bits)
-    first = named.where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    nameless = docs.where("doc_id is null").withColumns({"__print": fingerprints(width)("text")})
-    alone = named.where("component_id is null").select(F.col("fingerprint").alias("__print")).distinct()
-    nameless = nameless.join(alone, "__print", "left_semi").dropDuplicates(["__print"]).drop("__print")
-    return kept.unionByName(nameless)
+    order = F.struct(F.col("key_id").isNull().alias("last"), *TEXT_KEY)
+    first = grouped(docs, width, max_bits).groupBy("root").agg(F.min(order).alias("first"))
+    first = reusable(first.select("first.key_id", "first.key_hash"), "first")
+    held = docs.select(F.struct(*docs.columns).alias("row"), *text_key())
+    return held.join(first, same_text(held, first), "left_semi").dropDuplicates(TEXT_KEY).select("row.*")

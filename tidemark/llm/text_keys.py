@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 TEXT_KEY = ("key_id", "key_hash")
 
 
+def text_key() -> list[Column]:
+    """TEXT_KEY of rows with doc_id and text; a null id has a key like any other."""
+    return [F.col("doc_id").cast("long").alias("key_id"), F.xxhash64("text").alias("key_hash")]
+
+
 def with_text_key(docs: DataFrame) -> DataFrame:
-    """doc_id and text of each row with its key; a null id has a key like any other."""
-    return docs.select("doc_id", "text", F.col("doc_id").cast("long").alias("key_id"), F.xxhash64("text").alias("key_hash"))
+    return docs.select("doc_id", "text", *text_key())
 
 
 def same_text(left: DataFrame, right: DataFrame) -> Column:

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import line_chunks, packing, quality, records, secret_scan, simhash, wordpiece
+from tidemark.llm import cover_tree, line_chunks, mixing, packing, quality, records, secret_scan, simhash, toxicity, wordpiece
 from tidemark.session import fresh_dir
 
 SEQUENCE_SIZE = 1024
@@ -81,3 +81,20 @@ def secrets_found(spark: SparkSession, folder: str) -> DataFrame:
 
     counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in basic]
     return found.select("doc_id", *counts, F.sha2(written(of(*basic)), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document its mixing cell, its words, its chance of being drawn and the draw."""
+    found = mixing.sample_mix(read(spark, folder, "documents"))
+    return found.select(F.col("key_id").alias("doc_id"), *mixing.DIMENSIONS, "tokens", "chance", "drawn")
+
+
+def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and group of every vector, at a cosine of 0.98 within its label."""
+    return cover_tree.near_vectors(read(spark, folder, "embeddings"), 0.98)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document, and the prediction at 0.7."""
+    found = toxicity.score_toxicity(read(spark, folder, "documents"), read(spark, folder, "labels"))
+    return found.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.text_keys import TEXT_KEY, same_text, with_text_key
+from tidemark.llm.text_keys import TEXT_KEY, same_text, text_key, with_text_key
 from tidemark.session import broadcast_if_small, reusable
 
 #: A boundary falls after one in so many lines, on average.
@@ -45,16 +45,12 @@ def chunks(text: Column) -> Column:
     return F.transform(F.array(F.split(text, "\n", -1)), parts)[0]
 
 
-def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
-    """Texts without passages that an earlier document holds: doc_id, text, n_removed.
+def repeated_places(docs: DataFrame) -> DataFrame:
+    """Which chunks of which texts an earlier text holds: TEXT_KEY, places (of chunks, from 0).
 
-    ``docs`` has doc_id and text; other columns are ignored. A passage is a chunk of two lines or
-    more with a word in it, or one line of LONG_LINE words. Of each passage the first occurrence
-    stays, by doc_id (null last) and place. ``n_removed`` counts the lines taken out. Hashes only
-    propose repeats; passages are the same if their bytes are. Rows that repeat both doc_id and
-    text are treated alike. A null text stays null.
+    ``docs`` has the columns of ``with_text_key``. Hashes only propose repeats; passages are the
+    same if their bytes are.
     """
-    docs = with_text_key(docs)
     pieces = docs.select(*TEXT_KEY, F.posexplode(chunks(F.col("text"))).alias("place", "chunk"))
     worth = (F.col("chunk.lines") > 1) & F.col("chunk.text").rlike(r"[^\x20\x09-\x0D]") | F.col("chunk.text").rlike(rf"^(?:[^\x20\x09-\x0D]+[\x20\x09-\x0D]+){{{LONG_LINE - 1}}}")
     pieces = pieces.where(worth).select(*TEXT_KEY, "place", F.col("chunk.text").alias("passage"), F.xxhash64("chunk.text").alias("hash"))
@@ -65,12 +61,37 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     first = again.groupBy("hash", "passage").agg(F.min(order).alias("first"), F.count("*").alias("n")).where("n > 1")
     first = reusable(first.select("hash", "passage", "first"), "first")
     gone = again.join(first, ["hash", "passage"]).where(order != F.col("first"))
-    gone = reusable(gone.groupBy(*TEXT_KEY).agg(F.collect_set("place").alias("places")), "gone")
+    return reusable(gone.groupBy(*TEXT_KEY).agg(F.collect_set("place").alias("places")), "gone")
 
-    found = docs.join(broadcast_if_small(gone), same_text(docs, gone), "left").select(docs["doc_id"], docs["text"], "places")
-    kept = F.transform(F.array(chunks(F.col("text"))), lambda parts: F.struct(
-        F.array_join(F.transform(F.filter(parts, lambda _, k: ~F.array_contains("places", k)), lambda c: c["text"]), "\n").alias("text"),
-        F.aggregate(F.filter(parts, lambda _, k: F.array_contains("places", k)), F.lit(0), lambda n, c: n + c["lines"]).cast("long").alias("n_removed"),
+
+def cleaned(text: Column, places: Column) -> Column:
+    """A text without the chunks at ``places``, and how many lines these had: text, n_removed."""
+    kept = F.transform(F.array(chunks(text)), lambda parts: F.struct(
+        F.array_join(F.transform(F.filter(parts, lambda _, k: ~F.array_contains(places, k)), lambda c: c["text"]), "\n").alias("text"),
+        F.aggregate(F.filter(parts, lambda _, k: F.array_contains(places, k)), F.lit(0), lambda n, c: n + c["lines"]).cast("long").alias("n_removed"),
     ))[0]
-    cleaned = F.when(F.col("places").isNotNull(), kept).otherwise(F.struct(F.col("text"), F.lit(0).cast("long").alias("n_removed")))
-    return found.select("doc_id", cleaned.alias("cleaned")).select("doc_id", "cleaned.*")
+    return F.when(places.isNotNull(), kept).otherwise(F.struct(text.alias("text"), F.lit(0).cast("long").alias("n_removed")))
+
+
+def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
+    """Texts without passages that an earlier document holds: doc_id, text, n_removed.
+
+    ``docs`` has doc_id and text; other columns are ignored. A passage is a chunk of two lines or
+    more with a word in it, or one line of LONG_LINE words. Of each passage the first occurrence
+    stays, by doc_id (null last) and place. ``n_removed`` counts the lines taken out. Rows that
+    repeat both doc_id and text are treated alike. A null text stays null.
+    """
+    docs = with_text_key(docs)
+    gone = repeated_places(docs)
+    found = docs.join(broadcast_if_small(gone), same_text(docs, gone), "left")
+    return found.select(docs["doc_id"], cleaned(docs["text"], F.col("places")).alias("cleaned")).select("doc_id", "cleaned.*")
+
+
+def clean_documents(docs: DataFrame) -> DataFrame:
+    """``docs`` (doc_id, text, n_chars and any others) with texts as ``remove_repeated_chunks`` leaves them."""
+    gone = repeated_places(with_text_key(docs))
+    held = docs.select(F.struct(*docs.columns).alias("row"), *text_key())
+    found = held.join(broadcast_if_small(gone), same_text(held, gone), "left")
+    found = found.select("row", cleaned(F.col("row.text"), F.col("places"))["text"].alias("new"))
+    renewed = {"text": F.col("new"), "n_chars": F.length("new").cast("long")}
+    return found.select(*(renewed.get(c, F.col("row")[c]).alias(c) for c in docs.columns))

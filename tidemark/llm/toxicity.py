@@ -27,6 +27,10 @@ INSULTS = ("idiot", "moron", "stupid", "scum", "trash", "pathetic", "disgusting"
 #: Patterns that vote beside words.
 PATTERNS = (r"!{2,}", r"\b(?:you|they) are (?:a|an|all)\b", r"\b[A-Z]{4,}\b.*\b[A-Z]{4,}\b", r"\b(?:hate|kill|shut up)\b")
 
+#: Lengths of word beginnings that vote, and the signs of a word at most.
+BEGINNINGS = (4, 5, 6, 7)
+MOST_SIGNS = 1 + len(BEGINNINGS)
+
 
 def plain(words: pa.Array) -> list[str]:
     """Words in lower case and without what stands around them."""
@@ -35,7 +39,7 @@ def plain(words: pa.Array) -> list[str]:
 
 def signs(word: str) -> tuple[str, ...]:
     """What may vote in a word: itself and, for languages that inflect, its first letters."""
-    return (word, *(word[:n] + "…" for n in (4, 5, 6, 7) if len(word) > n))
+    return (word, *(word[:n] + "…" for n in BEGINNINGS if len(word) > n))
 
 
 @dataclass
@@ -49,11 +53,15 @@ class Scorer:
     def votes(self, texts: pa.Array) -> np.ndarray:
         found = np.zeros((len(texts), len(self.weights)))
         words = words_of(texts)
-        hits = [(i, self.lexicon[sign]) for i, word in enumerate(plain(words.distinct)) for sign in signs(word) if sign in self.lexicon]
-        for voter in {voter for _, voter in hits}:
-            votes = np.zeros(len(words.distinct), bool)
-            votes[[i for i, v in hits if v == voter]] = True
-            found[words.rows[votes[words.ids]], voter] = 1
+        voters = np.full((len(words.distinct), MOST_SIGNS), -1)
+        for i, word in enumerate(plain(words.distinct)):
+            for k, sign in enumerate(signs(word)):
+                if sign in self.lexicon:
+                    voters[i, k] = self.lexicon[sign]
+        heard = (voters >= 0).any(axis=1)[words.ids]
+        rows, called = words.rows[heard], voters[words.ids[heard]]
+        for k in range(MOST_SIGNS):
+            found[rows[called[:, k] >= 0], called[called[:, k] >= 0, k]] = 1
         for k, pattern in enumerate(PATTERNS, len(self.lexicon)):
             found[:, k] = pc.match_substring_regex(pc.fill_null(texts, ""), pattern).to_numpy(zero_copy_only=False)
         return found

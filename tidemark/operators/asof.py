@@ -165,20 +165,14 @@ def as_of_counts(
     per_key = events.where(F.col(key).isNotNull()).groupBy(key).agg(
         F.min(seq).alias("_first"), F.min(F.when(is_op(op, delete_op), F.col(seq))).alias("_first_del")
     )
-    placed = per_key.select(
-        iv.index(F.col("_first")).alias("_kin"),
-        F.when(F.col("_first_del").isNotNull(), iv.index(F.col("_first_del"))).alias("_kdel"),
-    )
-    hist = (
-        placed.select(F.explode(F.array(
-            F.struct(F.col("_kin").alias("_k"), F.lit(1).alias("_n"), F.lit(0).alias("_d")),
-            F.struct(F.col("_kdel").alias("_k"), F.lit(0).alias("_n"), F.lit(1).alias("_d")),
-        )).alias("e"))
-        .select("e.*")
-        .where(F.col("_k").isNotNull() & (F.col("_k") < F.lit(iv.count)))
-        .groupBy("_k")
-        .agg(F.sum("_n").alias("_n"), F.sum("_d").alias("_d"))
-    )
+    steps = per_key.select(F.explode(F.array(
+        F.struct(F.col("_first").alias("_seq"), F.lit(1).alias("_n"), F.lit(0).alias("_d")),
+        F.struct(F.col("_first_del").alias("_seq"), F.lit(0).alias("_n"), F.lit(1).alias("_d")),
+    )).alias("e")).select("e.*").where(F.col("_seq").isNotNull())
+    placed = steps.select(iv.index(F.col("_seq")).alias("_k"), "_n", "_d").where(F.col("_k") < F.lit(iv.count))
+    # Every interval has a row, so counts carry over where no key begins or is deleted.
+    every = iv.batches.select("_k", F.lit(0).alias("_n"), F.lit(0).alias("_d"))
+    hist = placed.unionByName(every).groupBy("_k").agg(F.sum("_n").alias("_n"), F.sum("_d").alias("_d"))
     # One row per distinct cut-off, never per key or event.
     running = Window.orderBy("_k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     totals = hist.select(

@@ -13,7 +13,7 @@ Layout below ``root``::
     manifest/                                  (source_file, load_order, loaded_at, load_id, epoch)
     audit/                                     row-count audit log
     versions/<table>/<run_id>/                 written table versions
-    catalog/                                   (table_name, run_id, epoch, published_at, kind)
+    catalog/                                   (table_name, run_id, epoch, published_at, kind, version)
     epochs/                                    (epoch, started_at): a reset starts a new epoch
     discarded/                                 (source_file, load_id) of interrupted loads
     failures/<run_id>/                         failing rows of the checks of a run
@@ -24,7 +24,6 @@ log written elsewhere); they are read in place, as epoch 0, and never written.
 
 from __future__ import annotations
 
-import os
 import uuid
 from dataclasses import dataclass
 from datetime import datetime
@@ -46,6 +45,7 @@ CATALOG_SCHEMA = T.StructType([
     T.StructField("epoch", T.LongType()),
     T.StructField("published_at", T.TimestampNTZType()),
     T.StructField("kind", T.StringType()),
+    T.StructField("version", T.LongType()),
 ])
 EPOCH_SCHEMA = T.StructType([T.StructField("epoch", T.LongType()), T.StructField("started_at", T.TimestampNTZType())])
 DISCARDED_SCHEMA = T.StructType([T.StructField("source_file", T.StringType()), T.StructField("load_id", T.StringType())])
@@ -211,17 +211,21 @@ class Warehouse:
     def publish(self, names: list[str], run_id: str, at: datetime, kind: str = "published") -> None:
         """Point ``kind`` ('state' or 'published') of each table at the run's version."""
         epoch = self.epoch()
-        self.append_log("catalog", self._rows([(n, run_id, epoch, at, kind) for n in names], CATALOG_SCHEMA))
+        version = (self.read_log("catalog", CATALOG_SCHEMA).agg(F.max("version")).first()[0] or 0) + 1
+        self.append_log("catalog", self._rows([(n, run_id, epoch, at, kind, version) for n in names], CATALOG_SCHEMA))
         runs = self._catalog()
         for n in names:
             runs[(n, kind, epoch)] = run_id
 
     def _catalog(self) -> dict[tuple[str, str, int], str]:
-        """Newest run per (table, kind, epoch), read once; this object's publishes keep it current."""
+        """Newest run per (table, kind, epoch), read once; this object's publishes keep it current.
+
+        Versions are numbered as they are published, so run times may go backwards.
+        """
         if self._runs is None:
             cat = self.read_log("catalog", CATALOG_SCHEMA)
             latest = cat.groupBy("table_name", "kind", "epoch").agg(
-                F.max_by("run_id", F.struct("published_at", "run_id")).alias("run_id")
+                F.max_by("run_id", F.struct("version", "run_id")).alias("run_id")
             )
             self._runs = {(r["table_name"], r["kind"], r["epoch"]): r["run_id"] for r in latest.collect()}
         return self._runs
@@ -257,11 +261,14 @@ class Warehouse:
 
 def open_warehouse(spark: SparkSession, root: str, source_dir: str | None = None) -> Warehouse:
     """A warehouse at ``root``, starting from the tables of ``source_dir`` when given."""
-    base = BaseTables()
+    warehouse = Warehouse(spark, root)
     if source_dir:
         def read(name: str) -> DataFrame | None:
             path = f"{source_dir.rstrip('/')}/{name}.parquet"
-            return spark.read.parquet(path) if os.path.exists(path) or "://" in path else None
+            return spark.read.parquet(path) if warehouse._exists(path) else None
 
-        base = BaseTables(landing=read("order_change_log"), manifest=read("loaded_files"), audit=read("metadata_audit"))
-    return Warehouse(spark, root, base)
+        landing = read("order_change_log")
+        if landing is None:
+            raise FileNotFoundError(f"no order_change_log.parquet in {source_dir}")
+        warehouse.base = BaseTables(landing=landing, manifest=read("loaded_files"), audit=read("metadata_audit"))
+    return warehouse

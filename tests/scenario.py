@@ -1,6 +1,6 @@
 """A six-file change feed on ten orders, with the results it must give.
 
-The events are made up for the tests: order 1003 is deleted and then updated (event 17,
+Order 1003 is deleted and then updated (event 17,
 amount 999.00), events 7 and 12 are redelivered in later files, and order 1009 ends
 deleted after three updates.
 """

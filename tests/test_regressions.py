@@ -5,8 +5,11 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from tests.conftest import data_dir
+
 from tidemark.functions.parse import parse_amount
-from tidemark.operators import asof
+from tidemark.operators import asof, timeline
+from tidemark.plans import jobs
 from tidemark.session import fresh_dir
 from tidemark.sources.store import open_warehouse
 
@@ -48,3 +51,48 @@ def test_missing_landing_table_is_an_error(spark, tmp_path):
         open_warehouse(spark, fresh_dir(spark, "none"), f"file:{tmp_path}")
     spark.createDataFrame([("f1", 1)], "source_file string, row_num long").write.parquet(f"{tmp_path}/order_change_log.parquet")
     assert open_warehouse(spark, fresh_dir(spark, "some"), f"file:{tmp_path}").base.landing.count() == 1
+
+
+@pytest.fixture
+def plain_joins(spark):
+    """No broadcasts and no merging of small partitions, as with large tables."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+def test_history_of_a_hot_order_is_spread(spark, plain_joins):
+    op = F.when(F.col("id") == 10, "D").otherwise("U")
+    events = spark.range(1, 2001).select(F.lit(7).alias("order_id"), F.col("id").alias("tx_seq"), op.alias("op"), F.lit("paid").alias("status"))
+    current = spark.createDataFrame([(7, True)], "order_id int, is_deleted boolean")
+    after = timeline.events_after_delete(events, cols=["status"])
+    history = timeline.change_timeline(events, current, cols=["status"], current_cols=["is_deleted"])
+    for found, rows in ((after, 1990), (history, 2000)):
+        sizes = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == rows and max(sizes) < rows / 2
+    row = history.where("tx_seq = 11").first()
+    assert (row["seq_in_order"], row["after_delete"], row["current_is_deleted"]) == (11, True, True)
+
+
+def test_first_events_differ_from_moves_out_of_null(spark):
+    rows = [("f1", 1, 1, None), ("f1", 1, 2, "paid"), ("f1", 2, 3, "paid")]
+    found = timeline.status_transitions(spark.createDataFrame(rows, "source_file string, order_id long, tx_seq long, status string"))
+    assert {tuple(r) for r in found.collect()} == {
+        ("f1", True, None, None, 1), ("f1", False, None, "paid", 1), ("f1", True, None, "paid", 1)
+    }
+
+
+def test_exported_audit_is_the_given_log(spark):
+    given = spark.read.parquet(f"{data_dir('sf0.001')}/metadata_audit.parquet").count()
+    exported = {r["export_name"]: r["row_count"] for r in jobs.export_published_tables(spark, data_dir("sf0.001")).collect()}
+    assert exported["audit"] == min(200, given)
+
+
+def test_audit_rows_keep_the_run_time(spark):
+    at = datetime(2026, 1, 2, 3, 4, 5, 678900)
+    rows = jobs.audit_row_counts(spark, data_dir("sf0.001"), "run-1", at).collect()
+    assert len(rows) == 5 and {r["loaded_at"] for r in rows} == {at}

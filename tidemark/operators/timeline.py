@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.compare import all_equal, is_op
-from tidemark.operators.sequence import rank_and_previous
+from tidemark.operators.sequence import join_per_key, rank_and_previous
 from tidemark.schemas import DELETE_OP
 from tidemark.session import broadcast_if_small
 
@@ -28,11 +28,9 @@ def events_after_delete(
 ) -> DataFrame:
     """Non-delete events above their key's first delete: changes that do not resurrect it."""
     firsts = first_delete_seq(events, key, seq, op, delete_op)
-    return (
-        events.where(F.col(key).isNotNull() & ~is_op(op, delete_op))
-        .join(firsts, key)
-        .where(F.col(seq) > F.col("first_delete_tx_seq"))
-        .select(key, seq, op, *cols, "first_delete_tx_seq")
+    others = events.where(F.col(key).isNotNull() & ~is_op(op, delete_op)).select(key, seq, op, *cols)
+    return join_per_key(others, firsts, key, seq).where(F.col(seq) > F.col("first_delete_tx_seq")).select(
+        key, seq, op, *cols, "first_delete_tx_seq"
     )
 
 
@@ -47,10 +45,9 @@ def change_timeline(
     events above the key's first delete.
     """
     evs = events.where(F.col(key).isNotNull()).select(key, seq, op, *cols)
-    ranked = rank_and_previous(evs, key, seq)
     firsts = first_delete_seq(events, key, seq, op, delete_op)
     cur = current.select(key, *[F.col(c).alias(f"current_{c}") for c in current_cols])
-    joined = ranked.join(firsts, key, "left").join(cur, key, "left")
+    joined = rank_and_previous(evs, key, seq, per_key=[firsts, cur])
     after = F.coalesce(~is_op(op, delete_op) & (F.col(seq) > F.col("first_delete_tx_seq")), F.lit(False))
     return joined.select(
         key, seq, F.col("seq_in_key").alias("seq_in_order"), op, *cols,
@@ -90,17 +87,6 @@ def keys_with_moves(
     )
 
 
-def touched_by_batch(current: DataFrame, events: DataFrame, batch_value, batch: str = "source_file",
-                     key: str = "order_id") -> DataFrame:
-    """Current rows, with ``touched`` true when the winning event came from ``batch_value``.
-
-    ``batch_value`` is a Column (for example a scalar subquery result) or a literal.
-    """
-    winners = events.where(F.col(batch) == batch_value).select(F.col("tx_seq").alias("_won_seq"))
-    joined = current.join(winners, current["latest_tx_seq"] == winners["_won_seq"], "left")
-    return joined.select(key, "latest_tx_seq", "is_deleted", F.col("_won_seq").isNotNull().alias("touched"))
-
-
 def late_arrivals(events: DataFrame, key: str = "order_id", seq: str = "tx_seq", batch: str = "source_file") -> DataFrame:
     """Events kept from a file whose sequence lies below a cut-off of an earlier-named file.
 
@@ -140,10 +126,12 @@ def status_transitions(
     """Per file, how many events moved an order from one status to another.
 
     An event counts under the file it was kept from, with the status of the key's
-    previous event (NULL for a key's first event). Repeats of the same status count too.
+    previous event. ``is_first`` tells a key's first event, which has none, from one whose
+    previous status was NULL. Repeats of the same status count too.
     """
     evs = events.where(F.col(key).isNotNull()).select(key, seq, status, batch)
     ranked = rank_and_previous(evs, key, seq, carry=[status])
     return ranked.groupBy(
-        F.col(batch).alias("batch"), F.col(f"prev_{status}").alias("from_status"), F.col(status).alias("to_status")
+        F.col(batch).alias("batch"), F.col(f"prev_{seq}").isNull().alias("is_first"),
+        F.col(f"prev_{status}").alias("from_status"), F.col(status).alias("to_status"),
     ).agg(F.count("*").cast("bigint").alias("events"))

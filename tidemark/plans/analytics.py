@@ -23,7 +23,7 @@ from tidemark.schemas import (
     PAYLOAD_COLUMNS,
     STAGE_COLUMNS,
 )
-from tidemark.session import BROADCAST_ROW_LIMIT, reusable
+from tidemark.session import reusable
 
 # Columns the snapshot jobs need from each event.
 AS_OF_INPUT = ("order_id", "op", "status", "amount")
@@ -205,14 +205,6 @@ def manifest_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     ).where(F.col("gap").isNotNull())
 
 
-def unrecorded_files(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Files with landed rows that the manifest does not list, with their row counts."""
-    gaps = manifest_gaps(spark, source_dir)
-    return gaps.where(F.col("gap") == "landed_not_listed").select(
-        "source_file", F.col("landed_rows").alias("row_count")
-    )
-
-
 # --- history -----------------------------------------------------------------------
 
 def batch_cutoffs(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -238,12 +230,9 @@ def snapshot_changes_between_batches(spark: SparkSession, source_dir: str) -> Da
 def middle_batch_cutoff(events: DataFrame) -> int | None:
     """Cut-off of the file at position ceil(n/2), by name, among the n files holding events."""
     cuts = asof.batch_cutoffs(events)
-    rows = cuts.orderBy("batch").select("cutoff_tx_seq").limit(BROADCAST_ROW_LIMIT + 1).collect()
-    if len(rows) > BROADCAST_ROW_LIMIT:
-        raise ValueError("too many batches to pick the middle one on the driver")
-    if not rows:
-        return None
-    return rows[math.ceil(len(rows) / 2) - 1][0]
+    before = max(0, math.ceil(cuts.count() / 2) - 1)
+    middle = cuts.orderBy("batch").offset(before).first()
+    return None if middle is None else middle["cutoff_tx_seq"]
 
 
 def state_as_of_sequence(spark: SparkSession, source_dir: str, cutoff: int | None = None) -> DataFrame:

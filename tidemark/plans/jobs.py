@@ -186,11 +186,14 @@ def upsert_fact_order_change(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def export_published_tables(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write the published tables, the summary and recent audit rows as JSON Lines; rows per export."""
+    """Write the published tables, the summary and recent audit rows as JSON Lines; rows per export.
+
+    The audit log is exported as the folder holds it, without the rows of this build.
+    """
     inp = Inputs(spark, source_dir)
     wh = _warehouse(spark, source_dir, "export")
     _completed(runs.build(wh, inp.run_time, upsert=False))
     out = fresh_dir(spark, "export")
-    counts = export.export_all(wh, out)
+    counts = export.export_all(wh, out, inp.audit)
     names = [*PUBLISHED_TABLES, "summary", "audit"]
     return spark.createDataFrame([(n, int(counts[n])) for n in names], "export_name string, row_count bigint")

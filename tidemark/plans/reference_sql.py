@@ -409,8 +409,9 @@ FROM prev WHERE changed_at < p_at"""
 
 STATUS_TRANSITIONS_SQL = "WITH " + EVENTS + """
 , prev AS (
-  SELECT source_file, status, lag(status) OVER (PARTITION BY order_id ORDER BY tx_seq) AS p_status
+  SELECT source_file, status, lag(status) OVER earlier AS p_status, lag(tx_seq) OVER earlier IS NULL AS is_first
   FROM events WHERE order_id IS NOT NULL
+  WINDOW earlier AS (PARTITION BY order_id ORDER BY tx_seq)
 )
-SELECT source_file AS batch, p_status AS from_status, status AS to_status, count(*) AS events
-FROM prev GROUP BY source_file, p_status, status"""
+SELECT source_file AS batch, is_first, p_status AS from_status, status AS to_status, count(*) AS events
+FROM prev GROUP BY source_file, is_first, p_status, status"""

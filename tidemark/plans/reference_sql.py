@@ -2,7 +2,7 @@
 
 Each constant is one self-contained query over views named after the source tables
 (``order_change_log``, ``loaded_files``, ``metadata_audit``). The SQL follows the plain
-definitions -- row_number windows, correlated EXISTS, a cross join for the snapshots --
+definitions -- row_number windows, correlated EXISTS, spans of validity for the snapshots --
 so it checks the Spark plans, which compute the same results another way.
 """
 
@@ -174,41 +174,40 @@ SELECT * FROM (
   FROM events e)
 WHERE tx_seq < prior_cutoff"""
 
-STATE_AS_OF_BATCHES_SQL = "WITH " + EVENTS + """
-, batches AS (SELECT source_file AS batch, max(tx_seq) AS cutoff FROM events GROUP BY source_file)
-, ranked AS (
-  SELECT b.batch, e.order_id, e.status, e.amount,
-         bool_or(coalesce(e.op = 'D', false)) OVER (PARTITION BY b.batch, e.order_id) AS is_deleted,
-         row_number() OVER (PARTITION BY b.batch, e.order_id ORDER BY e.tx_seq DESC) AS rn
-  FROM batches b CROSS JOIN events e
-  WHERE e.order_id IS NOT NULL AND e.tx_seq <= b.cutoff
+# An event is its order's state from its own sequence number up to the order's next one, so a
+# snapshot holds the spans that its cut-off lies in.
+SNAPSHOTS = EVENTS + """,
+spans AS (
+  SELECT order_id, status, amount, tx_seq AS since,
+         lead(tx_seq) OVER history AS until,
+         count(*) FILTER (WHERE op = 'D') OVER history > 0 AS is_deleted
+  FROM events WHERE order_id IS NOT NULL
+  WINDOW history AS (PARTITION BY order_id ORDER BY tx_seq)
+),
+cutoffs AS (SELECT source_file AS batch, max(tx_seq) AS cutoff FROM events GROUP BY source_file),
+snapshots AS (
+  SELECT batch, order_id, status, amount, is_deleted
+  FROM cutoffs JOIN spans ON cutoff >= since AND (until IS NULL OR cutoff < until)
+)"""
+
+STATE_AS_OF_BATCHES_SQL = "WITH " + SNAPSHOTS + """
+SELECT * FROM snapshots"""
+
+AS_OF_COUNTS_PER_BATCH_SQL = "WITH " + SNAPSHOTS + """
+SELECT batch, count(order_id) AS orders, count_if(is_deleted) AS deleted_orders, count_if(NOT is_deleted) AS open_orders
+FROM cutoffs LEFT JOIN snapshots USING (batch) GROUP BY batch"""
+
+SNAPSHOT_CHANGES_BETWEEN_BATCHES_SQL = "WITH " + SNAPSHOTS + """,
+steps AS (SELECT batch, lag(batch) OVER (ORDER BY batch) AS previous FROM cutoffs),
+before AS (
+  SELECT steps.batch, order_id, status, amount, is_deleted
+  FROM steps JOIN snapshots ON snapshots.batch = steps.previous
 )
-SELECT batch, order_id, status, amount, is_deleted FROM ranked WHERE rn = 1"""
-
-AS_OF_COUNTS_PER_BATCH_SQL = "WITH " + STATE_AS_OF_BATCHES_SQL[len("WITH "):].replace(
-    "SELECT batch, order_id, status, amount, is_deleted FROM ranked WHERE rn = 1",
-    """, snap AS (SELECT batch, order_id, is_deleted FROM ranked WHERE rn = 1)
-SELECT b.batch, count(s.order_id) AS orders,
-       count(*) FILTER (WHERE s.is_deleted) AS deleted_orders,
-       count(*) FILTER (WHERE NOT s.is_deleted) AS open_orders
-FROM batches b LEFT JOIN snap s ON s.batch = b.batch GROUP BY b.batch""")
-
-SNAPSHOT_CHANGES_BETWEEN_BATCHES_SQL = "WITH " + STATE_AS_OF_BATCHES_SQL[len("WITH "):].replace(
-    "SELECT batch, order_id, status, amount, is_deleted FROM ranked WHERE rn = 1",
-    """, snap AS (SELECT batch, order_id, status, amount, is_deleted FROM ranked WHERE rn = 1)
-, seqd AS (SELECT batch, lag(batch) OVER (ORDER BY batch) AS prev FROM batches)
-, cur AS (SELECT q.batch, s.order_id, s.status, s.amount, s.is_deleted
-          FROM seqd q JOIN snap s ON s.batch = q.batch)
-, prv AS (SELECT q.batch, s.order_id, s.status, s.amount, s.is_deleted
-          FROM seqd q JOIN snap s ON s.batch = q.prev)
-SELECT * FROM (
-  SELECT coalesce(c.batch, p.batch) AS batch, coalesce(c.order_id, p.order_id) AS order_id,
-         CASE WHEN p.order_id IS NULL THEN 'new' WHEN c.order_id IS NULL THEN 'gone'
-              WHEN c.status IS DISTINCT FROM p.status OR c.amount IS DISTINCT FROM p.amount
-                   OR c.is_deleted IS DISTINCT FROM p.is_deleted THEN 'changed' END AS change,
-         c.status, c.amount, c.is_deleted
-  FROM cur c FULL OUTER JOIN prv p ON c.batch = p.batch AND c.order_id = p.order_id)
-WHERE change IS NOT NULL""")
+SELECT batch, order_id,
+       CASE WHEN b.is_deleted IS NULL THEN 'new' WHEN s.is_deleted IS NULL THEN 'gone' ELSE 'changed' END AS change,
+       s.status, s.amount, s.is_deleted
+FROM snapshots s FULL JOIN before b USING (batch, order_id)
+WHERE (s.status, s.amount, s.is_deleted) IS DISTINCT FROM (b.status, b.amount, b.is_deleted)"""
 
 REDELIVERED_CHANGES_SQL = "WITH " + FLAGGED + """
 SELECT source_file, row_num, tx_seq, order_id, op FROM flagged WHERE is_redelivered"""

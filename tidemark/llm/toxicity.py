@@ -16,6 +16,8 @@ from tidemark.llm.words import text_slices, words_of
 
 #: Labelled documents, at most, that voters and models are fitted on: those with the smallest hashes of their ids.
 FIT_DOCUMENTS = 6000
+#: How often a given label is taken to be right.
+LABEL_ACCURACY = 0.999
 #: Words found in so few of them are no voters.
 LEAST_DOCUMENTS = 5
 #: Lexicon voters, at most.
@@ -99,10 +101,11 @@ def label_model(votes: np.ndarray, toxic: np.ndarray, rounds: int = 20) -> np.nd
 
     Each voter has a rate of firing on toxic and on clean documents. Voters that fire together
     more often than these rates explain are correlated; a vote counts less, the more such
-    company it has. Rates begin at what the known labels say and are refined on the posteriors
+    company it has. A silent voter abstains: words of one language say nothing about texts in
+    another. Rates begin at what the known labels say and are refined on the posteriors
     (expectation and maximisation), with the labels as one more, very accurate voter.
     """
-    posterior, trust = np.where(toxic == 1, 0.97, 0.03), np.log(0.97 / 0.03)
+    posterior, trust = np.where(toxic == 1, LABEL_ACCURACY, 1 - LABEL_ACCURACY), np.log(LABEL_ACCURACY / (1 - LABEL_ACCURACY))
     share = np.ones(votes.shape[1])
     for step in range(rounds):
         rates = [((votes * w[:, None]).sum(axis=0) + 0.1) / (w.sum() + 1) for w in (posterior, 1 - posterior)]
@@ -112,7 +115,7 @@ def label_model(votes: np.ndarray, toxic: np.ndarray, rounds: int = 20) -> np.nd
             size = np.sqrt(np.maximum(np.diag(common), 1e-9))
             correlation = common / size[:, None] / size
             share = 1 / np.where(correlation > 0.2, correlation, 0).sum(axis=1).clip(1)
-        odds = share * (votes * np.log(rates[0] / rates[1]) + (1 - votes) * np.log((1 - rates[0]) / (1 - rates[1])))
+        odds = share * votes * np.log(rates[0] / rates[1])
         prior = np.log((posterior.sum() + 1) / ((1 - posterior).sum() + 1))
         new = logistic(odds.sum(axis=1) + prior + np.where(toxic == 1, trust, -trust))
         if np.abs(new - posterior).max() < 1e-4:

@@ -21,14 +21,37 @@ def counts(spark, rows):
     return [tuple(r) for r in found]
 
 
-@pytest.mark.parametrize("limit", [2048, 1])
-def test_counts_carry_over_batches_of_updates(spark, monkeypatch, limit):
-    monkeypatch.setattr(asof, "TREE_CUTOFF_LIMIT", limit)
+@pytest.mark.parametrize("blocks", [1024, 2, 1])
+def test_counts_carry_over_batches_of_updates(spark, monkeypatch, blocks):
+    monkeypatch.setattr(asof, "BLOCKS", blocks)
     base = 2**60
     rows = [("f1", 1, "I", base + 1), ("f2", 1, "U", base + 2), ("f3", 1, "D", base + 3), ("f4", 2, "I", base + 4), ("f5", 2, "U", base + 5)]
     assert counts(spark, rows) == [("f1", 1, 0, 1), ("f2", 1, 0, 1), ("f3", 1, 1, 0), ("f4", 2, 1, 1), ("f5", 2, 1, 1)]
 
 
+def test_counts_of_more_batches_than_blocks(spark):
+    files = spark.range(3000).selectExpr("format_string('f%05d', id) source_file", "id order_id", "'I' op", "2 * id tx_seq")
+    found = asof.as_of_counts(files).orderBy("batch").collect()
+    assert [r["orders"] for r in found] == list(range(1, 3001))
+
+
+def test_no_batches_have_no_counts_and_no_changes(spark):
+    assert counts(spark, []) == []
+    none = spark.createDataFrame([], f"{EVENTS}, status string, amount decimal(10,2)")
+    assert asof.snapshot_changes(none).collect() == [] and asof.state_as_of_batches(none).collect() == []
+
+
+def test_snapshot_changes_where_a_cutoff_goes_back(spark):
+    rows = [("f1", 1, "I", 1, "new"), ("f1", 2, "I", 9, "new"), ("f2", 1, "U", 5, "paid"), ("f3", 2, "D", 10, None), ("f4", 1, "U", 12, "paid")]
+    events = spark.createDataFrame(rows, f"{EVENTS}, status string")
+    found = asof.snapshot_changes(events, values=("status",)).orderBy("batch", "order_id").collect()
+    assert [tuple(r) for r in found] == [
+        ("f1", 1, "new", "paid", False), ("f1", 2, "new", "new", False),
+        ("f2", 2, "gone", None, None),
+        ("f3", 2, "new", None, True),
+    ]
+
+
 def test_amounts_that_need_rounding_are_errors(spark):
     frame = spark.createDataFrame([("10.555",), ("10.550",), ("10.5",), (".5",), ("7.",), ("",)], "t string")
     value, bad = parse_amount(F.col("t"))

@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from tidemark.llm.words import Words, pieces_of, text_slices, words_of
-from tidemark.session import reusable
+from tidemark.session import broadcast_if_small, reusable
 
 #: Words in a window that counts as repeated when it is found again in the same text.
 WINDOW = 8
+#: Bytes of text measured at a time.
+SLICE_BYTES = 1 << 20
 #: Documents with fewer words, or with a larger share of repeated words, fail without a model.
 MIN_WORDS, MAX_REPEATED = 20, 0.3
 
@@ -87,7 +89,7 @@ def measures():
 
     def measured(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            parts = [measure_texts(part.column(0)) for part in text_slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text")]
+            parts = [measure_texts(part.column(0)) for part in text_slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text", SLICE_BYTES)]
             yield pa.concat_arrays(parts) if parts else pa.array([], MEASURES)
 
     measured.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
@@ -165,7 +167,14 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that pass ``judge``, with all their columns."""
-    cutoffs = certified_cutoffs(reusable(docs.select("doc_id", "lang", measures()("text").alias("m")).select("doc_id", "lang", "m.*"), "quality"), labels)
+    """The rows of ``docs`` that pass ``judge``, with all their columns.
+
+    Only labelled documents are measured to find the cut-offs; then every row is judged in place,
+    so no text is shuffled.
+    """
+    labelled = labels.where("quality in (0, 1)").select("doc_id").distinct()
+    known = docs.select("doc_id", "lang", "text").join(broadcast_if_small(labelled), "doc_id", "left_semi")
+    measured = known.select("doc_id", "lang", measures()("text").alias("m")).select("doc_id", "lang", "m.*")
+    cutoffs = certified_cutoffs(reusable(measured, "quality"), labels)
     held = docs.select(F.struct(*docs.columns).alias("row"), measures()("text").alias("m")).select("row", F.col("row.lang").alias("lang"), "m.*")
     return verdict(held, *cutoffs).where("kept").select("row.*")

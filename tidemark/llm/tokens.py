@@ -13,6 +13,8 @@ import pyarrow.compute as pc
 REMEMBERED_WORDS = 700_000
 #: Words encoded in one call.
 JOINED_WORDS = 32
+#: Texts handed to the library at once; what it returns for each token takes far more room than the id.
+CALL_TEXTS = 256
 #: White space before a space: such a text is encoded in one piece.
 UNEVEN_SPACES = r"[\t-\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}] "
 
@@ -36,7 +38,8 @@ class TokenEncoder:
         self.known: dict[str, bytes] = {}
 
     def ids(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        calls = (texts[i : i + CALL_TEXTS] for i in range(0, len(texts), CALL_TEXTS))
+        return [np.array(e.ids, "<u4") for call in calls for e in self.tokenizer.encode_batch_fast(call, add_special_tokens=False)]
 
     def learn(self, words: list[str]) -> None:
         """Remember the ids of words with the space before them."""

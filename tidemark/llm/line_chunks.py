@@ -2,96 +2,103 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.text_keys import TEXT_KEY, same_text, text_key, with_text_key
 from tidemark.session import broadcast_if_small, reusable
 
-#: A boundary falls after one in so many lines, on average.
-MEAN_LINES = 4
 #: A line with so many words is a passage of its own.
 LONG_LINE = 50
 
 
-def chunks(text: Column) -> Column:
-    """Cut a text into runs of lines where its own content says so: array of (text, lines).
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def lines_of(text: Column) -> Column:
+    return F.split(text, "\n", -1)
 
-    A window of two line hashes rolls over the text; a boundary falls where its hash divides by
-    MEAN_LINES, and before and after each long line. Lines added or removed elsewhere therefore
-    shift no boundary, and a shared passage is cut alike in every text that holds it.
+
+def passages(text: Column) -> Column:
+    """The smallest passages of a text: array of (begin, end, passage), with line numbers from 0.
+
+    These are each two neighbouring lines with words, with any blank lines between them, and each
+    line of LONG_LINE words. Every longer passage is made of them, so a run of lines that two
+    texts share is found whole, whatever stands around it.
     """
 
+    def spans(worded: Column) -> Column:
+        pairs = F.transform(worded, lambda x, k: F.struct(x["line"].alias("begin"), F.get(worded, k + 1)["line"].alias("end")))
+        long = F.filter(worded, lambda x: x["words"] >= LONG_LINE)
+        return F.concat(F.filter(pairs, lambda x: x["end"].isNotNull()), F.transform(long, lambda x: F.struct(x["line"].alias("begin"), x["line"].alias("end"))))
+
     def cut(lines: Column) -> Column:
-        long = F.transform(lines, lambda x: F.regexp_count(x, F.lit(r"[^\x20\x09-\x0D]+")) >= LONG_LINE)
-        hashes = F.transform(lines, lambda x: F.xxhash64(x))
-        return F.transform(F.array(F.struct(hashes.alias("h"), long.alias("long"))), lambda at: F.filter(
-            F.sequence(F.lit(1), F.size(lines)),
-            lambda i: (i == F.size(lines))
-            | F.get(at["long"], i - 1)
-            | F.get(at["long"], i)
-            | (F.pmod(F.xxhash64(F.coalesce(F.get(at["h"], i - 2), F.lit(0)), F.get(at["h"], i - 1)), F.lit(MEAN_LINES)) == 0),
-        ))[0]
-
-    def parts(lines: Column) -> Column:
-        return F.transform(F.array(cut(lines)), lambda ends: F.transform(
-            ends,
-            lambda end, k: F.transform(
-                F.array(F.coalesce(F.get(ends, k - 1), F.lit(0))),
-                lambda begin: F.struct(F.array_join(F.slice(lines, begin + 1, end - begin), "\n").alias("text"), (end - begin).alias("lines")),
-            )[0],
-        ))[0]
-
-    return F.transform(F.array(F.split(text, "\n", -1)), parts)[0]
-
-
-def repeated_places(docs: DataFrame) -> DataFrame:
-    """Which chunks of which texts an earlier text holds: TEXT_KEY, places (of chunks, from 0).
+        counted = F.transform(lines, lambda x, i: F.struct(i.alias("line"), F.regexp_count(x, F.lit(r"[^\x20\x09-\x0D]+")).alias("words")))
+        return F.transform(bound(F.filter(counted, lambda x: x["words"] > 0), spans), lambda x: F.struct(
+            x["begin"].alias("begin"), x["end"].alias("end"),
+            F.array_join(F.slice(lines, x["begin"] + 1, x["end"] - x["begin"] + 1), "\n").alias("passage"),
+        ))
+
+    return bound(lines_of(text), cut)
+
+
+def repeated_lines(docs: DataFrame) -> DataFrame:
+    """Which lines of which texts belong to a passage that occurs earlier: TEXT_KEY, gone (line numbers from 0).
 
     ``docs`` has the columns of ``with_text_key``. Hashes only propose repeats; passages are the
     same if their bytes are.
     """
-    pieces = docs.select(*TEXT_KEY, F.posexplode(chunks(F.col("text"))).alias("place", "chunk"))
-    worth = (F.col("chunk.lines") > 1) & F.col("chunk.text").rlike(r"[^\x20\x09-\x0D]") | F.col("chunk.text").rlike(rf"^(?:[^\x20\x09-\x0D]+[\x20\x09-\x0D]+){{{LONG_LINE - 1}}}")
-    pieces = pieces.where(worth).select(*TEXT_KEY, "place", F.col("chunk.text").alias("passage"), F.xxhash64("chunk.text").alias("hash"))
+    pieces = docs.select(*TEXT_KEY, F.explode(passages(F.col("text"))).alias("piece")).select(*TEXT_KEY, "piece.*")
+    pieces = pieces.withColumn("hash", F.xxhash64("passage"))
 
     often = reusable(pieces.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"), "often")
     again = reusable(pieces.join(broadcast_if_small(often), "hash"), "again")
-    order = F.struct(F.col("key_id").isNull().alias("last"), *TEXT_KEY, "place")
+    order = F.struct(F.col("key_id").isNull().alias("last"), *TEXT_KEY, "begin", "end")
     first = again.groupBy("hash", "passage").agg(F.min(order).alias("first"), F.count("*").alias("n")).where("n > 1")
     first = reusable(first.select("hash", "passage", "first"), "first")
-    gone = again.join(first, ["hash", "passage"]).where(order != F.col("first"))
-    return reusable(gone.groupBy(*TEXT_KEY).agg(F.collect_set("place").alias("places")), "gone")
+    later = again.join(first, ["hash", "passage"]).where(order != F.col("first"))
+    # In a run of equal lines a passage can begin on the last line of its first occurrence, which stays.
+    shared = F.col("key_id").eqNullSafe(F.col("first.key_id")) & F.col("key_hash").eqNullSafe(F.col("first.key_hash")) & (F.col("begin") == F.col("first.end"))
+    later = later.select(*TEXT_KEY, F.sequence(F.when(shared, F.col("end")).otherwise(F.col("begin")), "end").alias("lines"))
+    return reusable(later.groupBy(*TEXT_KEY).agg(F.flatten(F.collect_set("lines")).alias("gone")), "gone")
+
+
+def cleaned(text: Column, gone: Column) -> Column:
+    """A text without the lines numbered in ``gone``, and how many these were: text, n_removed."""
 
+    def without(lines: Column) -> Column:
+        return bound(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone), lambda kept: F.struct(
+            F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n").alias("text"),
+            (F.size(lines) - F.size(kept)).cast("long").alias("n_removed"),
+        ))
 
-def cleaned(text: Column, places: Column) -> Column:
-    """A text without the chunks at ``places``, and how many lines these had: text, n_removed."""
-    kept = F.transform(F.array(chunks(text)), lambda parts: F.struct(
-        F.array_join(F.transform(F.filter(parts, lambda _, k: ~F.array_contains(places, k)), lambda c: c["text"]), "\n").alias("text"),
-        F.aggregate(F.filter(parts, lambda _, k: F.array_contains(places, k)), F.lit(0), lambda n, c: n + c["lines"]).cast("long").alias("n_removed"),
-    ))[0]
-    return F.when(places.isNotNull(), kept).otherwise(F.struct(text.alias("text"), F.lit(0).cast("long").alias("n_removed")))
+    return F.when(gone.isNotNull(), bound(lines_of(text), without)).otherwise(F.struct(text.alias("text"), F.lit(0).cast("long").alias("n_removed")))
 
 
 def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     """Texts without passages that an earlier document holds: doc_id, text, n_removed.
 
-    ``docs`` has doc_id and text; other columns are ignored. A passage is a chunk of two lines or
-    more with a word in it, or one line of LONG_LINE words. Of each passage the first occurrence
-    stays, by doc_id (null last) and place. ``n_removed`` counts the lines taken out. Rows that
-    repeat both doc_id and text are treated alike. A null text stays null.
+    ``docs`` has doc_id and text; other columns are ignored. A passage is a run of lines of which
+    two or more have words, or one line of LONG_LINE words. Earlier means by doc_id (null last)
+    and place, in the texts as they are given; so every line stays where it occurs first.
+    ``n_removed`` counts the lines taken out. Rows that repeat both doc_id and text are treated
+    alike. A null text stays null.
     """
     docs = with_text_key(docs)
-    gone = repeated_places(docs)
+    gone = repeated_lines(docs)
     found = docs.join(broadcast_if_small(gone), same_text(docs, gone), "left")
-    return found.select(docs["doc_id"], cleaned(docs["text"], F.col("places")).alias("cleaned")).select("doc_id", "cleaned.*")
+    return found.select(docs["doc_id"], cleaned(docs["text"], F.col("gone")).alias("cleaned")).select("doc_id", "cleaned.*")
 
 
 def clean_documents(docs: DataFrame) -> DataFrame:
     """``docs`` (doc_id, text, n_chars and any others) with texts as ``remove_repeated_chunks`` leaves them."""
-    gone = repeated_places(with_text_key(docs))
+    gone = repeated_lines(with_text_key(docs))
     held = docs.select(F.struct(*docs.columns).alias("row"), *text_key())
     found = held.join(broadcast_if_small(gone), same_text(held, gone), "left")
-    found = found.select("row", cleaned(F.col("row.text"), F.col("places"))["text"].alias("new"))
+    found = found.select("row", cleaned(F.col("row.text"), F.col("gone"))["text"].alias("new"))
     renewed = {"text": F.col("new"), "n_chars": F.length("new").cast("long")}
     return found.select(*(renewed.get(c, F.col("row")[c]).alias(c) for c in docs.columns))

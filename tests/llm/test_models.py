@@ -51,6 +51,19 @@ def test_weights_meet_their_targets(spark):
         assert all(abs(sums[r[0]] / r[1] - 1) < 0.02 for r in target.collect())
 
 
+def test_scarce_values_are_used_up_and_others_fill_the_mix(spark):
+    source = F.when(F.col("doc_id") < 150, "large").when(F.col("doc_id") < 290, "other").otherwise("scarce")
+    docs = documents(spark, [prose(s, 50) for s in range(300)]).withColumn("source", source).withColumn("lang", F.when(F.col("doc_id") % 7 == 0, "de").otherwise("en"))
+    drawn = mixing.sample_mix(docs, share=0.8, power=0.5)
+    cells = drawn.groupBy(*mixing.DIMENSIONS).agg(F.sum("tokens").alias("tokens"), F.sum(F.col("tokens") * F.col("chance")).alias("weight"))
+    for dimension in mixing.DIMENSIONS:
+        targets = {r[0]: r[1] for r in mixing.tempered(cells, dimension, 0.8 * 300 * 50, 0.5).collect()}
+        sums = {r[0]: (r[1], r[2]) for r in cells.groupBy(dimension).agg(F.sum("weight"), F.sum("tokens")).collect()}
+        assert abs(sum(targets.values()) - 0.8 * 300 * 50) < 1
+        assert all(abs(sums[v][0] - t) < 1 and t <= sums[v][1] + 1e-6 for v, t in targets.items())
+    assert drawn.where("source = 'scarce' and chance < 0.999").isEmpty()
+
+
 def test_drawing_documents(spark):
     docs = documents(spark, [None, "", "", *(prose(s, 50) for s in range(300))], [None, None, 3, *range(3, 303)])
     drawn = mixing.sample_mix(docs, share=0.5)

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.llm.text_keys import TEXT_KEY
 from tidemark.session import reusable
@@ -27,36 +31,63 @@ def topic(text: Column) -> Column:
     return found
 
 
+def level(tokens: np.ndarray, rates: np.ndarray, total: float) -> float:
+    """The scale at which ``tokens * min(1, scale * rates)`` adds up to ``total``, or to all tokens if these are fewer."""
+    if not len(tokens):
+        return 1.0
+    order = np.argsort(-rates)
+    tokens, rates = tokens[order], rates[order]
+    used_up = np.cumsum(tokens) - tokens  # if all before are taken whole
+    scales = np.maximum(total - used_up, 0) / np.cumsum((tokens * rates)[::-1])[::-1]
+    fits = np.flatnonzero(scales * rates <= 1)
+    return scales[fits[0]] if len(fits) else 1 / rates[-1]
+
+
 def tempered(cells: DataFrame, dimension: str, total: float, power: float) -> DataFrame:
     """Target tokens for each value of a dimension: its natural share to a power below 1, rescaled.
 
-    Flattens the mix: large sources lose weight to small ones, but keep their order.
+    Flattens the mix: large sources lose weight to small ones, but keep their order. A value with
+    fewer tokens than that gives all it has, and the others share the rest in proportion.
     """
-    sums = cells.groupBy(dimension).agg(F.pow(F.sum("tokens"), F.lit(power)).alias("weight"))
-    whole = sums.agg(F.sum("weight")).first()[0] or 1.0
-    return sums.select(dimension, (F.col("weight") / whole * total).alias("target"))
+    sums = cells.groupBy(dimension).agg(F.sum("tokens").alias("tokens")).collect()
+    tokens = np.array([row["tokens"] for row in sums], float)
+    rates = tokens ** (power - 1)
+    targets = tokens * np.minimum(1, level(tokens, rates, total) * rates)
+    return cells.sparkSession.createDataFrame([(row[0], float(t)) for row, t in zip(sums, targets, strict=True)], f"{dimension} string, target double")
 
 
-def rake(cells: DataFrame, targets: dict[str, DataFrame], sweeps: int = 8, tolerance: float = 0.01) -> DataFrame:
+def rake(cells: DataFrame, targets: dict[str, DataFrame], sweeps: int = 10_000, tolerance: float = 1e-7) -> DataFrame:
     """Fit the weights of cells to marginal targets: cells with ``weight``.
 
     ``cells`` has the dimensions and ``tokens``; ``targets`` has for each dimension a table
-    (value, target). Weights begin at the cells' tokens. Each step scales all cells of one value
-    so that they add up to its target, and never above the tokens that a cell has; later steps
-    shift what is missing to the others. Ends when a sweep over all dimensions changes no weight
-    by more than ``tolerance`` of it, or after so many sweeps.
+    (value, target). A cell's weight is its tokens times a factor for each of its values, and
+    never above its tokens. Each step sets the factors of one dimension so that the cells of each
+    value add up to its target in spite of that limit. Ends when a sweep over all dimensions
+    changes no weight by more than ``tolerance`` of the cell's tokens, or after so many sweeps. If
+    no weights meet all targets, those of the last dimension are met. The cells, one for each
+    combination of values, are fitted in the driver's memory.
     """
-    fitted = reusable(cells.withColumn("weight", F.col("tokens").cast("double")), "weights")
+    cells = cells.select(*targets, "tokens")
+    rows = cells.collect()
+    tokens = np.array([row["tokens"] for row in rows], float)
+    fits = []
+    for dimension, table in targets.items():
+        places = defaultdict(list)
+        for k, row in enumerate(rows):
+            places[row[dimension]].append(k)
+        fits.append([(np.array(places[value]), target) for value, target in table.collect() if value in places])
+    factors, shares = np.ones((len(fits), len(rows))), np.ones(len(rows))
     for _ in range(sweeps):
-        fitted = fitted.withColumn("before", F.col("weight"))
-        for dimension, target in targets.items():
-            sums = fitted.groupBy(dimension).agg(F.sum("weight").alias("sum")).join(target, dimension)
-            sums = sums.select(dimension, (F.col("target") / F.greatest("sum", F.lit(1e-9))).alias("scale"))
-            scaled = fitted.join(sums, dimension).withColumn("weight", F.least(F.col("tokens"), F.col("weight") * F.col("scale")))
-            fitted = reusable(scaled.drop("scale"), "weights")
-        if fitted.where(F.abs(F.col("weight") - F.col("before")) > tolerance * F.col("before")).isEmpty():
+        before = shares
+        for d, values in enumerate(fits):
+            rates = np.delete(factors, d, axis=0).prod(axis=0)
+            for at, target in values:
+                factors[d, at] = np.clip(level(tokens[at], rates[at], target), 1e-90, 1e90)
+            shares = np.minimum(1, rates * factors[d])
+        if np.abs(shares - before).max(initial=0) <= tolerance:
             break
-    return fitted.select(*targets, "tokens", "weight")
+    schema = T.StructType([*cells.schema, T.StructField("weight", T.DoubleType())])
+    return cells.sparkSession.createDataFrame([(*row, float(w)) for row, w in zip(rows, tokens * shares, strict=True)], schema)
 
 
 def sample_mix(docs: DataFrame, share: float = 0.8, power: float = 0.8, seed: int = 42) -> DataFrame:
@@ -79,7 +110,7 @@ def sample_mix(docs: DataFrame, share: float = 0.8, power: float = 0.8, seed: in
     sized = reusable(sized, "sized")
     cells = reusable(sized.groupBy(*DIMENSIONS).agg(F.greatest(F.sum("tokens"), F.lit(1)).alias("tokens")), "cells")
     total = share * (cells.agg(F.sum("tokens")).first()[0] or 0)
-    targets = {d: reusable(tempered(cells, d, total, power), "targets") for d in DIMENSIONS}
+    targets = {d: tempered(cells, d, total, power) for d in DIMENSIONS}
     chances = rake(cells, targets).select(*DIMENSIONS, (F.col("weight") / F.col("tokens")).alias("chance"))
     drawn = F.pmod(F.xxhash64(F.lit(seed), *TEXT_KEY), F.lit(1 << 52)) / float(1 << 52) < F.col("chance")
     return sized.join(reusable(chances, "chances"), list(DIMENSIONS)).withColumn("drawn", drawn)

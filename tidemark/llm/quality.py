@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -108,48 +107,46 @@ def surely_below(errors: int, n: int, limit: float, risk: float) -> bool:
     return sum(map(math.exp, logs)) <= risk
 
 
-def certified_cutoffs(
-    measured: DataFrame, labels: DataFrame, limit: float = 0.01, risk: float = 0.05, steps: int = 40, least: int = 1000
-) -> tuple[dict[str, float], float]:
+def certified_cutoffs(measured: DataFrame, labels: DataFrame, limit: float = 0.01, risk: float = 0.05, steps: int = 40) -> dict[str | None, float]:
     """For each language the cut-off on ``oddity`` that rejects most poor documents safely.
 
     ``measured`` has doc_id, lang and oddity; ``labels`` has doc_id and quality (1 good, 0 poor).
     A cut-off is safe if at most ``limit`` of good documents exceed it, in each language, with
-    all languages right at once but for a chance of ``risk``. Each language gets an equal part
-    of the risk. Its cut-offs are tested from the laxest to the strictest, up to the first that
-    fails, which needs no further correction. Among the safe ones, the laxest that catches as
-    many poor documents as any other wins. Languages with fewer than ``least`` good labelled
-    documents are judged together; the second value is their common cut-off. 1.0 rejects nothing.
+    all languages right at once but for a chance of ``risk``. Null is a language of its own.
+    Languages whose good labelled documents are too few to certify any cut-off are left out; the
+    others get an equal part of the risk each. Their cut-offs are tested from the laxest to the
+    strictest, up to the first that fails, which needs no further correction. Among the safe
+    ones, the laxest that catches as many poor documents as any other wins. 1.0 rejects nothing.
     """
     step = F.ceil(F.col("oddity") * steps).cast("int")
     known = labels.where("quality in (0, 1)").select("doc_id", "quality").distinct()
     counts = measured.select("doc_id", "lang", step.alias("step")).join(known, "doc_id")
     counts = counts.groupBy("lang", "quality", "step").agg(F.count("*").alias("n"))
-    good = counts.where("quality = 1").groupBy("lang").agg(F.sum("n").alias("good")).where(F.col("good") >= least)
-    counts = counts.join(good, "lang", "left").withColumn("own", F.when(F.col("good").isNotNull(), F.col("lang")))
-    rows = counts.groupBy("own", "quality", "step").agg(F.sum("n").alias("n")).collect()  # languages with many labels x steps
+    rows = counts.groupBy("lang").agg(F.sum(F.when(F.col("quality") == 1, F.col("n"))).alias("good"), F.collect_list(F.struct("quality", "step", "n")).alias("counts"))
+    rows = rows.where(F.col("good") >= math.log(risk) / math.log1p(-limit)).collect()  # languages with many labels
+    rows.sort(key=lambda row: (-row["good"], row["lang"] or ""))
+    able = max((k for k, row in enumerate(rows, 1) if surely_below(0, row["good"], limit, risk / k)), default=0)
 
-    tables = defaultdict(lambda: np.zeros((2, steps + 1), np.int64))
-    for row in rows:
-        tables[row["own"]][row["quality"], row["step"]] += row["n"]
     found = {}
-    for name, (poor, fine) in tables.items():
+    for row in rows[:able]:
+        poor, fine = table = np.zeros((2, steps + 1), np.int64)
+        for quality, at, n in row["counts"]:
+            table[quality, at] += n
         best, caught = steps, 0
         for cutoff in range(steps - 1, 0, -1):
-            if not surely_below(int(fine[cutoff + 1 :].sum()), int(fine.sum()), limit, risk / len(tables)):
+            if not surely_below(int(fine[cutoff + 1 :].sum()), int(fine.sum()), limit, risk / able):
                 break
             if poor[cutoff + 1 :].sum() > caught:
                 best, caught = cutoff, poor[cutoff + 1 :].sum()
-        found[name] = best / steps
-    others = found.pop(None, 1.0)
-    return found, others
+        found[row["lang"]] = best / steps
+    return found
 
 
-def verdict(measured: DataFrame, cutoffs: dict[str, float], others: float) -> DataFrame:
-    """Add ``base_failed`` and ``kept`` to rows with lang and the measures."""
-    cutoff = F.lit(others)
+def verdict(measured: DataFrame, cutoffs: dict[str | None, float]) -> DataFrame:
+    """Add ``base_failed`` and ``kept`` to rows with lang and the measures; without a cut-off only the base rules reject."""
+    cutoff = F.lit(1.0)
     for lang, value in cutoffs.items():
-        cutoff = F.when(F.col("lang") == lang, value).otherwise(cutoff)
+        cutoff = F.when(F.col("lang").eqNullSafe(F.lit(lang)), value).otherwise(cutoff)
     failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     return measured.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (F.col("oddity") <= cutoff))
 
@@ -158,12 +155,12 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Measures and verdict of each document: doc_id, MEASURES, base_failed, kept.
 
     ``docs`` has doc_id, text and lang; other columns are ignored. A null or empty text has no
-    words and fails. A null language is judged with the small languages. Repeated rows are
-    judged each for itself. Without usable labels only the base rules reject.
+    words and fails. Repeated rows are judged each for itself. In languages with too few labels
+    only the base rules reject.
     """
     measured = docs.select("doc_id", "lang", measures()("text").alias("m")).select("doc_id", "lang", "m.*")
     measured = reusable(measured, "quality")
-    return verdict(measured, *certified_cutoffs(measured, labels)).drop("lang")
+    return verdict(measured, certified_cutoffs(measured, labels)).drop("lang")
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -177,4 +174,4 @@ def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     measured = known.select("doc_id", "lang", measures()("text").alias("m")).select("doc_id", "lang", "m.*")
     cutoffs = certified_cutoffs(reusable(measured, "quality"), labels)
     held = docs.select(F.struct(*docs.columns).alias("row"), measures()("text").alias("m")).select("row", F.col("row.lang").alias("lang"), "m.*")
-    return verdict(held, *cutoffs).where("kept").select("row.*")
+    return verdict(held, cutoffs).where("kept").select("row.*")

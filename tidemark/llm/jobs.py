@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import cover_tree, line_chunks, mixing, packing, quality, records, secret_scan, simhash, toxicity, wordpiece
+from tidemark.llm import cover_tree, fill_middle, line_chunks, mixing, packing, quality, records, secret_scan, simhash, toxicity, wordpiece
 from tidemark.session import fresh_dir
 
 SEQUENCE_SIZE = 1024
@@ -98,3 +98,13 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document, and the prediction at 0.7."""
     found = toxicity.score_toxicity(read(spark, folder, "documents"), read(spark, folder, "labels"))
     return found.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def fill_middle_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is cut for fill-in-the-middle training, with digests of the output and of the text rebuilt from it."""
+    found = fill_middle.fill_middle(read(spark, folder, "documents"))
+    rebuilt = fill_middle.restored(F.col("output"), F.col("form"))
+    return found.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(rebuilt, 256).alias("restored_sha256"),
+    )

@@ -138,7 +138,15 @@ def keep_one(docs: DataFrame, width: int = 3, max_bits: int = 2) -> DataFrame:
     only once. A group whose rows all lack an id keeps one of them.
     """
     order = F.struct(F.col("key_id").isNull().alias("last"), *TEXT_KEY)
-    first = grouped(docs, width, max_bits).groupBy("root").agg(F.min(order).alias("first"))
-    first = reusable(first.select("first.key_id", "first.key_hash"), "first")
+    members = reusable(grouped(docs, width, max_bits).select("root", *TEXT_KEY), "members")
+    first = members.groupBy("root").agg(F.min(order).alias("first"))
+    others = members.join(first, "root").where(order != F.col("first"))
+    others = broadcast_if_small(reusable(others.select(*TEXT_KEY).distinct(), "others"))
+    repeats = members.groupBy(*TEXT_KEY).agg(F.count("*").alias("n")).where("n > 1")
+    repeats = broadcast_if_small(reusable(repeats.select(*TEXT_KEY), "repeats"))
+    # The texts themselves move only where a list is too long to send to all of them.
     held = docs.select(F.struct(*docs.columns).alias("row"), *text_key())
-    return held.join(first, same_text(held, first), "left_semi").dropDuplicates(TEXT_KEY).select("row.*")
+    held = held.join(others, same_text(held, others), "left_anti")
+    once = held.join(repeats, same_text(held, repeats), "left_anti")
+    again = held.join(repeats, same_text(held, repeats), "left_semi").dropDuplicates(TEXT_KEY)
+    return once.unionByName(again).select("row.*")

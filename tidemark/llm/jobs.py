@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import cover_tree, fill_middle, line_chunks, mixing, packing, quality, records, secret_scan, simhash, toxicity, wordpiece
+from tidemark.llm import cover_tree, divergence, fill_middle, line_chunks, mixing, packing, quality, records, secret_scan, simhash, toxicity, wordpiece
 from tidemark.session import fresh_dir
 
 SEQUENCE_SIZE = 1024
@@ -108,3 +108,8 @@ def fill_middle_documents(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n", "form", "prefix_chars", "middle_chars",
         F.sha2("output", 256).alias("output_sha256"), F.sha2(rebuilt, 256).alias("restored_sha256"),
     )
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the words of each source stray from the other sources and from its language."""
+    return divergence.audit_sources(read(spark, folder, "documents"))

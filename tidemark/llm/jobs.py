@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import cover_tree, divergence, fill_middle, line_chunks, mixing, packing, quality, records, secret_scan, simhash, toxicity, wordpiece
+from tidemark.llm import cover_tree, divergence, fill_middle, line_chunks, mixing, packing, page_text, quality, records, secret_scan, simhash, toxicity, wordpiece
 from tidemark.session import fresh_dir
 
 SEQUENCE_SIZE = 1024
@@ -113,3 +113,8 @@ def fill_middle_documents(spark: SparkSession, folder: str) -> DataFrame:
 def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
     """How far the words of each source stray from the other sources and from its language."""
     return divergence.audit_sources(read(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page, and its length in code points."""
+    return page_text.extract_text(read(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))

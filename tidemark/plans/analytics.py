@@ -102,7 +102,8 @@ def _value_rows(frames: list[DataFrame]) -> DataFrame:
 def check_unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every duplicated value of the nine key columns of a build."""
     t = Inputs(spark, source_dir).build().tables()
-    return quality.duplicated_values(t, orders.UNIQUE_CHECKS)
+    found = quality.failing_rows(t, [c for c in orders.ORDER_CHECKS if c.test == "unique"])
+    return found.select("relation", "column_name", "value", F.col("rows").alias("occurrences"))
 
 
 def check_not_null_columns(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -151,9 +152,9 @@ def check_no_resurrection(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_data_checks(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Failures of each of the 38 checks of a build."""
-    t = Inputs(spark, source_dir).build().tables()
-    return quality.run_checks(t, orders.ORDER_CHECKS).select("relation", "test", "column_name", "failures", "passed")
+    """Failures of each of the 38 checks of a build; the failing rows are stored as a table in the shared folder."""
+    failures = reusable(quality.failing_rows(Inputs(spark, source_dir).build().tables(), orders.ORDER_CHECKS), "failures")
+    return quality.check_results(failures, orders.ORDER_CHECKS)
 
 
 def check_counts_per_batch(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -15,14 +15,13 @@ from pyspark.sql import functions as F
 from tidemark.plans import orders
 from tidemark.plans import warehouse as runs
 from tidemark.plans.inputs import Inputs
-from tidemark.operators.upsert import upsert_by_key
 from tidemark.schemas import (
     DIM_ORDER_COLUMNS,
     FACT_COLUMNS,
     LANDING_COLUMNS,
     PUBLISHED_TABLES,
 )
-from tidemark.session import fresh_dir
+from tidemark.session import fresh_dir, reusable
 from tidemark.sources import export
 from tidemark.sources.store import Warehouse, new_id, open_warehouse
 from tidemark.sources.tables import stage_changes
@@ -159,10 +158,11 @@ def upsert_dim_order(spark: SparkSession, source_dir: str) -> DataFrame:
     source = full.join(touched, full["order_id"].eqNullSafe(touched["order_id"]), "left_semi")
     wh = Warehouse(spark, fresh_dir(spark, "upsert-dim"))
     run1, run2 = new_id(), new_id()
-    first = wh.write_version("dim_order", target.select(*DIM_ORDER_COLUMNS), run1)
-    wh.publish(["dim_order"], run1, runs.naive_utc(t1))
-    merged = wh.write_version("dim_order", upsert_by_key(first, source, "order_id").select(*DIM_ORDER_COLUMNS), run2)
-    wh.publish(["dim_order"], run2, runs.naive_utc(t2))
+    n_parts = wh.parts_for(inp.landed.count())
+    wh.write_version("dim_order", target.select(*DIM_ORDER_COLUMNS), run1, "order_id", n_parts)
+    wh.publish(["dim_order"], run1, runs.naive_utc(t1), kind="state")
+    merged = wh.merge_version("dim_order", reusable(source.select(*DIM_ORDER_COLUMNS), "source"), run2, "order_id")
+    wh.publish(["dim_order"], run2, runs.naive_utc(t2), kind="state")
     return merged
 
 
@@ -176,12 +176,11 @@ def upsert_fact_order_change(spark: SparkSession, source_dir: str) -> DataFrame:
     source = orders.fact_order_change(inp.events.where(F.col("source_file") == F.lit(f)), t2)
     wh = Warehouse(spark, fresh_dir(spark, "upsert-fact"))
     run1, run2 = new_id(), new_id()
-    first = wh.write_version("fact_order_change", target.select(*FACT_COLUMNS), run1)
-    wh.publish(["fact_order_change"], run1, runs.naive_utc(t1))
-    merged = wh.write_version(
-        "fact_order_change", upsert_by_key(first, source, "tx_seq").select(*FACT_COLUMNS), run2
-    )
-    wh.publish(["fact_order_change"], run2, runs.naive_utc(t2))
+    n_parts = wh.parts_for(inp.landed.count())
+    wh.write_version("fact_order_change", target.select(*FACT_COLUMNS), run1, "tx_seq", n_parts)
+    wh.publish(["fact_order_change"], run1, runs.naive_utc(t1), kind="state")
+    merged = wh.merge_version("fact_order_change", reusable(source.select(*FACT_COLUMNS), "source"), run2, "tx_seq")
+    wh.publish(["fact_order_change"], run2, runs.naive_utc(t2), kind="state")
     return merged
 
 

@@ -185,22 +185,29 @@ def no_resurrection(fact: DataFrame, dim: DataFrame) -> DataFrame:
     return deletes.join(live, deletes[KEY] == live["_live_id"]).select(deletes[SEQ], deletes[KEY])
 
 
+# The key of each relation's rows; deliveries are looked at again file by file.
+ROW_KEYS = {
+    "stage": "source_file", "deduped": SEQ, "current": KEY, "dim_order": KEY,
+    "dim_customer": "customer_id", "fact": SEQ, "open": KEY,
+}
+
+
 def _unique(rel: str, col: str) -> Check:
-    return Check(rel, "unique", col, lambda t: check_unique(t[rel], col))
+    return Check(rel, "unique", col, "source_file" if rel == "stage" else col, lambda t: check_unique(t[rel], col))
 
 
 def _not_null(rel: str, col: str) -> Check:
-    return Check(rel, "not_null", col, lambda t: check_not_null(t[rel], col))
+    return Check(rel, "not_null", col, ROW_KEYS[rel], lambda t: check_not_null(t[rel], col))
 
 
 def _accepted(rel: str, col: str, values) -> Check:
-    return Check(rel, "accepted_values", col, lambda t: check_accepted_values(t[rel], col, values),
+    return Check(rel, "accepted_values", col, ROW_KEYS[rel], lambda t: check_accepted_values(t[rel], col, values),
                  values=tuple(values))
 
 
 def _relationship(rel: str, col: str, parent: str, field: str) -> Check:
     return Check(
-        rel, "relationships", col, lambda t: check_relationships(t[rel], col, t[parent], field), rows_col="child_rows"
+        rel, "relationships", col, col, lambda t: check_relationships(t[rel], col, t[parent], field), rows_col="child_rows"
     )
 
 
@@ -210,8 +217,8 @@ ORDER_CHECKS: list[Check] = (
     + [_accepted(r, c, v) for r, c, v in ACCEPTED_CHECKS]
     + [_relationship(r, c, p, f) for r, c, p, f in RELATIONSHIP_CHECKS]
     + [
-        Check("rules", "no_deleted_open", "", lambda t: no_deleted_open(t["open"], t["dim_order"])),
-        Check("rules", "no_resurrection", "", lambda t: no_resurrection(t["fact"], t["dim_order"])),
+        Check("rules", "no_deleted_open", "", KEY, lambda t: no_deleted_open(t["open"], t["dim_order"])),
+        Check("rules", "no_resurrection", "", KEY, lambda t: no_resurrection(t["fact"], t["dim_order"])),
     ]
 )
 
@@ -221,8 +228,8 @@ def _null_safe_keys(df: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     return df.join(k, df[KEY].eqNullSafe(k["_k"]), how).select(*df.columns)
 
 
-def update_current(prev: DataFrame, events_now: DataFrame, winners: DataFrame, stored_same: DataFrame) -> DataFrame:
-    """Current state after a batch, touching only the orders the batch changed.
+def changed_current(prev: DataFrame, events_now: DataFrame, winners: DataFrame, stored_same: DataFrame) -> DataFrame:
+    """Current state of the orders a batch changed; an order that lost all its events has no row.
 
     ``winners`` are the kept copies of the batch's sequence numbers and ``stored_same``
     the stored events of those numbers before the batch. An order that only gains events
@@ -253,9 +260,7 @@ def update_current(prev: DataFrame, events_now: DataFrame, winners: DataFrame, s
         F.col(f"_l.{SEQ}").alias("latest_tx_seq"), "is_deleted", "deleted_at",
     )
     rebuilt = order_current(_null_safe_keys(events_now, rebuild_keys, "left_semi"))
-    changed = advance_keys.unionByName(rebuild_keys)
-    kept = _null_safe_keys(prev, changed, "left_anti")
-    return kept.unionByName(advanced).unionByName(rebuilt.select(*CURRENT_COLUMNS))
+    return advanced.unionByName(rebuilt.select(*CURRENT_COLUMNS))
 
 
 def changed_orders(winners: DataFrame, stored_same: DataFrame) -> DataFrame:

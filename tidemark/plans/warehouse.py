@@ -12,13 +12,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators import asof
 from tidemark.operators.dedupe import dedupe_changes
-from tidemark.operators.quality import run_checks
+from tidemark.operators.quality import as_key, check_results, failing_rows
 from tidemark.operators.upsert import upsert_by_key
 from tidemark.plans import orders
 from tidemark.schemas import (
@@ -31,13 +32,17 @@ from tidemark.schemas import (
     PUBLISHED_TABLES,
     STAGE_COLUMNS,
 )
+from tidemark.session import broadcast_if_small, reusable
 from tidemark.sources import incoming
 from tidemark.sources.store import Warehouse, new_id
 from tidemark.sources.tables import stage_changes
 
 
-# Tables a run writes as versions; the two datamarts are views over them.
-STORED = ["events", "current", "dim_order", "dim_customer", "fact_order_change"]
+# Tables a run writes as versions, with their keys; the two datamarts are views over them.
+TABLE_KEYS = {
+    "events": "tx_seq", "current": "order_id", "dim_order": "order_id", "dim_customer": "customer_id", "fact_order_change": "tx_seq",
+}
+STORED = list(TABLE_KEYS)
 
 
 def naive_utc(ts: datetime) -> datetime:
@@ -100,24 +105,26 @@ def append_audit_once(wh: Warehouse, rows: DataFrame, run_id: str) -> bool:
     return True
 
 
-def _check_and_publish(
-    wh: Warehouse, stage: DataFrame, versions: dict[str, DataFrame], run_id: str, run_ts: datetime,
-    record: tuple[list[str], str] | None = None,
-) -> RunResult:
-    dim, cust, fact = versions["dim_order"], versions["dim_customer"], versions["fact_order_change"]
-    tables = {
-        "stage": stage, "deduped": versions["events"], "current": versions["current"],
-        "dim_order": dim, "dim_customer": cust, "fact": fact, "open": orders.open_orders(dim),
+def check_tables(stage: DataFrame, versions: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The relations that the checks read."""
+    return {
+        "stage": stage, "deduped": versions["events"], "current": versions["current"], "dim_order": versions["dim_order"],
+        "dim_customer": versions["dim_customer"], "fact": versions["fact_order_change"], "open": orders.open_orders(versions["dim_order"]),
     }
-    results = run_checks(tables, orders.ORDER_CHECKS).collect()
-    failed = [r for r in results if not r["passed"]]
+
+
+def _finish(wh: Warehouse, versions: dict[str, DataFrame], failures: DataFrame, run_id: str, run_ts: datetime,
+            record: tuple[list[str], str] | None = None, audit_id: str | None = None) -> RunResult:
+    """Store the failing rows, move the pointers, audit, and record the files last."""
+    failures.write.mode("errorifexists").parquet(wh.failures_path(run_id))
+    results = check_results(wh.spark.read.parquet(wh.failures_path(run_id)), orders.ORDER_CHECKS).collect()
+    failed = not all(r["passed"] for r in results)
     at = naive_utc(run_ts)
     wh.publish(STORED, run_id, at, kind="state")
-    counts = published_counts(dim, cust, fact, wh.written)
-    append_audit_once(wh, audit_rows(wh, counts, run_id, run_ts), run_id)
-    if failed:
-        store_failures(tables, failed, wh.failures_path(run_id))
-    else:
+    counts = published_counts(versions["dim_order"], versions["dim_customer"], versions["fact_order_change"], wh.written)
+    audit_id = audit_id or run_id
+    append_audit_once(wh, audit_rows(wh, counts, audit_id, run_ts), audit_id)
+    if not failed:
         wh.publish(STORED, run_id, at, kind="published")
     files = []
     if record is not None:
@@ -126,38 +133,8 @@ def _check_and_publish(
     return RunResult(run_id, "failed" if failed else "published", results, counts, files, versions)
 
 
-def store_failures(tables: dict[str, DataFrame], failed: list, path: str) -> None:
-    """Write the offending rows of every failed check, as JSON text, in one table."""
-    wanted = {(r["relation"], r["test"], r["column_name"]) for r in failed}
-    parts = []
-    for check in orders.ORDER_CHECKS:
-        if (check.relation, check.test, check.column_name) not in wanted:
-            continue
-        rows = check.failing(tables)
-        parts.append(rows.select(
-            F.lit(check.relation).alias("relation"), F.lit(check.test).alias("test"),
-            F.lit(check.column_name).alias("column_name"), F.to_json(F.struct(*rows.columns)).alias("row"),
-        ))
-    if parts:
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        out.write.mode("errorifexists").partitionBy("relation", "test").parquet(path)
-
-
-def _write_all(wh: Warehouse, ev: DataFrame, cur: DataFrame, dim: DataFrame, cust: DataFrame,
-               fact: DataFrame, run_id: str) -> dict[str, DataFrame]:
-    return {
-        "events": wh.write_version("events", ev.select(*STAGE_COLUMNS), run_id),
-        "current": wh.write_version("current", cur.select(*CURRENT_COLUMNS), run_id),
-        "dim_order": wh.write_version("dim_order", dim.select(*DIM_ORDER_COLUMNS), run_id),
-        "dim_customer": wh.write_version("dim_customer", cust.select(*DIM_CUSTOMER_COLUMNS), run_id),
-        "fact_order_change": wh.write_version("fact_order_change", fact.select(*FACT_COLUMNS), run_id),
-    }
-
-
 def build(wh: Warehouse, run_ts: datetime, run_id: str | None = None, upsert: bool = True,
-          extra_rows: DataFrame | None = None, record: tuple[list[str], str] | None = None) -> RunResult:
+          extra_rows: DataFrame | None = None, record: tuple[list[str], str] | None = None, audit_id: str | None = None) -> RunResult:
     """Rebuild every table from the landed log (plus ``extra_rows`` not yet recorded).
 
     With ``upsert`` the dimensions and the fact are merged into their published versions
@@ -168,8 +145,13 @@ def build(wh: Warehouse, run_ts: datetime, run_id: str | None = None, upsert: bo
     if extra_rows is not None:
         landed = landed.unionByName(extra_rows.select(*LANDING_COLUMNS))
     stage = stage_changes(landed)
-    ev = wh.write_version("events", orders.events(stage).select(*STAGE_COLUMNS), run_id)
-    cur = wh.write_version("current", orders.order_current(ev).select(*CURRENT_COLUMNS), run_id)
+    n_parts = wh.parts_for(wh.landed_size())
+
+    def write(name: str, df: DataFrame, columns: list[str]) -> DataFrame:
+        return wh.write_version(name, df.select(*columns), run_id, TABLE_KEYS[name], n_parts)
+
+    ev = write("events", orders.events(stage), STAGE_COLUMNS)
+    cur = write("current", orders.order_current(ev), CURRENT_COLUMNS)
     dim = orders.dim_order(cur, run_ts)
     cust = orders.dim_customer(ev, run_ts)
     fact = orders.fact_order_change(ev, run_ts)
@@ -179,54 +161,109 @@ def build(wh: Warehouse, run_ts: datetime, run_id: str | None = None, upsert: bo
         fact = upsert_by_key(wh.table("fact_order_change"), fact, "tx_seq")
     versions = {
         "events": ev, "current": cur,
-        "dim_order": wh.write_version("dim_order", dim.select(*DIM_ORDER_COLUMNS), run_id),
-        "dim_customer": wh.write_version("dim_customer", cust.select(*DIM_CUSTOMER_COLUMNS), run_id),
-        "fact_order_change": wh.write_version("fact_order_change", fact.select(*FACT_COLUMNS), run_id),
+        "dim_order": write("dim_order", dim, DIM_ORDER_COLUMNS),
+        "dim_customer": write("dim_customer", cust, DIM_CUSTOMER_COLUMNS),
+        "fact_order_change": write("fact_order_change", fact, FACT_COLUMNS),
     }
-    return _check_and_publish(wh, stage, versions, run_id, run_ts, record)
+    failures = failing_rows(check_tables(stage, versions), orders.ORDER_CHECKS)
+    return _finish(wh, versions, failures, run_id, run_ts, record, audit_id)
+
+
+def merge_events(wh: Warehouse, new_stage: DataFrame, run_id: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Merge newly landed rows into the stored events: the new version, and of the rows' sequence numbers the events kept and those stored before.
+
+    The new rows are ranked together with the stored events of the same sequence numbers, because
+    a file with an earlier name displaces them.
+    """
+    seqs = reusable(new_stage.where(F.col("tx_seq").isNotNull()).select("tx_seq").distinct(), "sequences")
+    stored_same = reusable(wh.rows_of("events", wh.current_run("events"), seqs, "tx_seq"), "stored")
+    winners = reusable(dedupe_changes(new_stage.unionByName(stored_same), "tx_seq").select(*STAGE_COLUMNS), "winners")
+    return wh.merge_version("events", winners, run_id, "tx_seq"), winners, stored_same
+
+
+@dataclass
+class OrderChanges:
+    """What a batch did to current state."""
+
+    touched: DataFrame  # ids of the orders that gained or lost an event
+    before: DataFrame  # their rows before
+    after: DataFrame  # and now; an order that lost all its events has none
+
+
+def merge_current(wh: Warehouse, events_now: DataFrame, winners: DataFrame, stored_same: DataFrame,
+                  run_id: str) -> tuple[DataFrame, OrderChanges]:
+    """Advance current state by the events that ``merge_events`` kept: the new version, and what changed."""
+    touched = reusable(orders.changed_orders(winners, stored_same), "touched")
+    before = reusable(wh.rows_of("current", wh.current_run("current"), touched, "order_id"), "before")
+    after = reusable(orders.changed_current(before, events_now, winners, stored_same).select(*CURRENT_COLUMNS), "after")
+    held = after.select(F.col("order_id").alias("_held"))
+    gone = touched.join(held, touched["order_id"].eqNullSafe(held["_held"]), "left_anti")
+    return wh.merge_version("current", after, run_id, "order_id", gone), OrderChanges(touched, before, after)
 
 
 def apply_file_rows(wh: Warehouse, rows: DataFrame, files: list[str], run_ts: datetime,
-                    run_id: str | None = None) -> RunResult:
+                    run_id: str | None = None, audit_id: str | None = None) -> RunResult:
     """Land rows of new files and bring every table up to date incrementally.
 
-    The new rows are ranked together with the stored events of the same sequence numbers,
-    because a file with an earlier name displaces them. Only orders of new or displaced
-    events are recomputed; every other row is carried over. The files are recorded in the
-    manifest last, after the checks pass.
+    Only parts of the tables that hold new or displaced events, or their orders and customers, are
+    written, and only what the batch touched is checked again. The files are recorded in the
+    manifest last. ``audit_id`` names the load in the audit log: a load tried again under the
+    same name is logged once.
     """
     run_id = run_id or new_id()
-    load_id = run_id
-    prev_events = wh.table("events")
-    wh.land(rows, load_id)
-    new_rows = wh.landing_rows().where(F.col("load_id") == F.lit(load_id)).select(*LANDING_COLUMNS)
-    if prev_events is None:
-        return build(wh, run_ts, run_id, upsert=True, extra_rows=new_rows, record=(files, load_id))
-    landed_now = wh.landed().unionByName(new_rows)
-    stage_now = stage_changes(landed_now)
+    wh.land(rows, run_id)
+    new_rows = wh.landed_by(run_id)
+    before = wh.current_run("events")
+    if before is None:
+        return build(wh, run_ts, run_id, upsert=True, extra_rows=new_rows, record=(files, run_id), audit_id=audit_id)
     new_stage = stage_changes(new_rows)
-    seqs = new_stage.where(F.col("tx_seq").isNotNull()).select(F.col("tx_seq").alias("_s")).distinct()
-    stored_same = prev_events.join(seqs, prev_events["tx_seq"] == seqs["_s"], "left_semi")
-    winners = dedupe_changes(new_stage.unionByName(stored_same.select(*STAGE_COLUMNS)), "tx_seq")
-    events_new = prev_events.join(seqs, prev_events["tx_seq"] == seqs["_s"], "left_anti").unionByName(
-        winners.select(*STAGE_COLUMNS)
-    )
-    ev = wh.write_version("events", events_new, run_id)
-    cur = wh.write_version(
-        "current", orders.update_current(wh.table("current"), ev, winners, stored_same).select(*CURRENT_COLUMNS), run_id
-    )
-    touched = orders.changed_orders(winners, stored_same)
-    recomputed = cur.join(touched.select(F.col("order_id").alias("_t")), cur["order_id"].eqNullSafe(F.col("_t")), "left_semi")
-    dim = upsert_by_key(wh.table("dim_order"), orders.dim_order(recomputed, run_ts), "order_id")
-    cust = upsert_by_key(wh.table("dim_customer"), orders.dim_customer(winners, run_ts), "customer_id")
-    fact = upsert_by_key(wh.table("fact_order_change"), orders.fact_order_change(winners, run_ts), "tx_seq")
+    ev, winners, stored_same = merge_events(wh, new_stage, run_id)
+    cur, changes = merge_current(wh, ev, winners, stored_same, run_id)
+    dim_rows = reusable(orders.dim_order(changes.after, run_ts), "dim-order")
+    cust_rows = reusable(orders.dim_customer(winners, run_ts), "dim-customer")
     versions = {
         "events": ev, "current": cur,
-        "dim_order": wh.write_version("dim_order", dim.select(*DIM_ORDER_COLUMNS), run_id),
-        "dim_customer": wh.write_version("dim_customer", cust.select(*DIM_CUSTOMER_COLUMNS), run_id),
-        "fact_order_change": wh.write_version("fact_order_change", fact.select(*FACT_COLUMNS), run_id),
+        "dim_order": wh.merge_version("dim_order", dim_rows, run_id, "order_id"),
+        "dim_customer": wh.merge_version("dim_customer", cust_rows, run_id, "customer_id"),
+        "fact_order_change": wh.merge_version("fact_order_change", orders.fact_order_change(winners, run_ts), run_id, "tx_seq"),
+    }
+    customers = changes.before.select("customer_id").unionByName(dim_rows.select("customer_id")).unionByName(cust_rows.select("customer_id"))
+    touched = {
+        "source_file": wh.spark.createDataFrame([(f,) for f in files], "source_file string"),
+        "tx_seq": winners.select("tx_seq"), "order_id": changes.touched, "customer_id": customers,
+        "order_key": dim_rows.select("order_key"), "customer_key": cust_rows.select("customer_key"),
     }
-    return _check_and_publish(wh, stage_now, versions, run_id, run_ts, (files, load_id))
+    failures = updated_failures(wh, run_id, wh.failures_path(before), check_tables(new_stage, versions), touched)
+    return _finish(wh, versions, failures, run_id, run_ts, (files, run_id), audit_id)
+
+
+# Where the relations of the checks are stored.
+CHECKED_TABLES = {"deduped": "events", "current": "current", "dim_order": "dim_order", "dim_customer": "dim_customer", "fact": "fact_order_change"}
+
+
+def updated_failures(wh: Warehouse, run_id: str, previous: str, tables: dict[str, DataFrame], touched: dict[str, DataFrame]) -> DataFrame:
+    """Failures of all checks after a load, from those stored before it and the keys it ``touched``.
+
+    Whether a row or value fails depends only on rows that share the check's key. So failures of
+    touched keys are found anew, over all rows with these keys, and the others stay. ``tables``
+    holds the new versions, but only the load's own deliveries as ``stage``.
+    """
+    stored = wh.spark.read.parquet(previous)
+    named = [keys.select(F.lit(name).alias("key_name"), as_key(name).alias("key")) for name, keys in touched.items()]
+    again = broadcast_if_small(reusable(reduce(DataFrame.unionByName, named).distinct(), "touched-keys"))
+    parts = [stored.join(again, ["key_name", "key"], "left_anti")]
+    for name, typed in touched.items():
+        keys = again.where(F.col("key_name") == name).select(F.col("key").try_cast(typed.schema[name].dataType).alias(name))
+        with_key = {"stage": tables["stage"]}
+        for relation, table in CHECKED_TABLES.items():
+            if TABLE_KEYS[table] == name:
+                with_key[relation] = wh.rows_of(table, run_id, keys, name)
+            elif name in tables[relation].columns:
+                with_key[relation] = tables[relation].join(keys.toDF("_key"), F.col(name).eqNullSafe(F.col("_key")), "left_semi")
+        if name == "order_id":
+            with_key["open"] = orders.open_orders(with_key["dim_order"])
+        parts.append(failing_rows(with_key, [c for c in orders.ORDER_CHECKS if c.key == name]))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def next_pending(wh: Warehouse, queue: DataFrame) -> str | None:
@@ -276,13 +313,7 @@ def reset(wh: Warehouse, run_ts: datetime, run_id: str | None = None) -> RunResu
     """Start an empty epoch: no manifest, no landed rows, empty tables; the audit log stays."""
     run_id = run_id or new_id()
     wh.start_epoch(naive_utc(run_ts))
-    empty = wh.spark.createDataFrame([], wh.landed().schema)
-    stage = stage_changes(empty)
-    ev = orders.events(stage)
-    cur = orders.order_current(ev)
-    versions = _write_all(wh, ev, cur, orders.dim_order(cur, run_ts), orders.dim_customer(ev, run_ts),
-                          orders.fact_order_change(ev, run_ts), run_id)
-    return _check_and_publish(wh, stage, versions, run_id, run_ts)
+    return build(wh, run_ts, run_id, upsert=False)
 
 
 def rebuild_counts(events: DataFrame) -> dict[str, int]:
@@ -299,6 +330,19 @@ def rebuild_counts(events: DataFrame) -> dict[str, int]:
             "dm_open_orders": open_n, "dm_order_as_of": int(asof_rows)}
 
 
+def state_counts(wh: Warehouse, result: RunResult) -> dict[str, int]:
+    """Sizes after a load, from the tables that it maintains.
+
+    Current state has one row per order with an event, unlike the dimension, which keeps rows of
+    orders whose only event was displaced. Customers are counted from the events for the same reason.
+    """
+    customers = result.table("events").select("customer_id").distinct().count()
+    return {
+        "dim_order": wh.written["current"], "dim_customer": customers, "fact_order_change": wh.written["events"],
+        "dm_open_orders": result.table("current").where(~F.col("is_deleted")).count(), "dm_order_as_of": result.counts["dm_order_as_of"],
+    }
+
+
 def replay(wh: Warehouse, landed: DataFrame, run_ts: datetime) -> list[dict]:
     """Load the files of ``landed`` one at a time in name order; sizes after each load."""
     files = [r[0] for r in landed.select("source_file").distinct().orderBy("source_file").collect()]
@@ -306,6 +350,5 @@ def replay(wh: Warehouse, landed: DataFrame, run_ts: datetime) -> list[dict]:
     for i, f in enumerate(files, start=1):
         run_ts = run_ts + timedelta(seconds=1)
         result = apply_file_rows(wh, landed.where(F.col("source_file") == F.lit(f)), [f], run_ts)
-        counts = rebuild_counts(result.table("events"))
-        report.append({"batch": f, "batch_number": i, **counts})
+        report.append({"batch": f, "batch_number": i, **state_counts(wh, result)})
     return report

@@ -7,13 +7,16 @@ incremental load builds on, and ``published``, the newest run whose checks all p
 which readers and reports use. A run that stops part-way moves neither pointer and can be
 retried; nothing is ever deleted or overwritten.
 
+The rows of a keyed table are dealt to parts by a hash of their key's neighbourhood. A load
+writes only the parts that hold a changed key; its version takes the others from earlier runs.
+
 Layout below ``root``::
 
     landing/source_file=<stem>/load_id=<id>/   landed change rows, one folder per load
     manifest/                                  (source_file, load_order, loaded_at, load_id, epoch)
     audit/                                     row-count audit log
-    versions/<table>/<run_id>/                 written table versions
-    catalog/                                   (table_name, run_id, epoch, published_at, kind, version)
+    versions/<table>/<run_id>/part=<n>/        the parts that a run wrote
+    catalog/                                   (table_name, run_id, epoch, published_at, kind, version, layout)
     epochs/                                    (epoch, started_at): a reset starts a new epoch
     discarded/                                 (source_file, load_id) of interrupted loads
     failures/<run_id>/                         failing rows of the checks of a run
@@ -24,14 +27,16 @@ log written elsewhere); they are read in place, as epoch 0, and never written.
 
 from __future__ import annotations
 
+import json
 import uuid
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.operators.upsert import upsert_by_key
 from tidemark.schemas import AUDIT_SCHEMA, LANDING_COLUMNS, LANDING_SCHEMA, MANIFEST_SCHEMA
 from tidemark.session import BROADCAST_ROW_LIMIT, row_count_at_most
 
@@ -46,15 +51,48 @@ CATALOG_SCHEMA = T.StructType([
     T.StructField("published_at", T.TimestampNTZType()),
     T.StructField("kind", T.StringType()),
     T.StructField("version", T.LongType()),
+    T.StructField("layout", T.StringType()),
 ])
 EPOCH_SCHEMA = T.StructType([T.StructField("epoch", T.LongType()), T.StructField("started_at", T.TimestampNTZType())])
 DISCARDED_SCHEMA = T.StructType([T.StructField("source_file", T.StringType()), T.StructField("load_id", T.StringType())])
 
 
+#: Rows of a keyed table that share a part at a full build, about, and the most parts of a table.
+ROWS_PER_PART, MAX_PARTS = 1 << 16, 4096
+#: Two to this power neighbouring keys share a part: new events and orders have neighbouring keys, so a load touches few parts.
+NEIGHBOURS = 10
+
+
 def new_id() -> str:
     return uuid.uuid4().hex
 
 
+def part_of(key: str, n_parts: int) -> Column:
+    """The part of a bigint key; rows without a key share one."""
+    return F.pmod(F.xxhash64(F.shiftright(key, NEIGHBOURS)), F.lit(n_parts)).cast("int")
+
+
+@dataclass(frozen=True)
+class Layout:
+    """Where the rows of one table version lie: of each part with rows, the run that wrote it and its rows."""
+
+    schema: T.StructType
+    n_parts: int
+    parts: dict[int, tuple[str, int]]
+
+    @property
+    def rows(self) -> int:
+        return sum(rows for _, rows in self.parts.values())
+
+    def to_json(self) -> str:
+        return json.dumps({"schema": self.schema.jsonValue(), "n_parts": self.n_parts, "parts": [[p, *held] for p, held in self.parts.items()]})
+
+    @classmethod
+    def from_json(cls, text: str) -> Layout:
+        found = json.loads(text)
+        return cls(T.StructType.fromJson(found["schema"]), found["n_parts"], {p: (run, rows) for p, run, rows in found["parts"]})
+
+
 @dataclass
 class BaseTables:
     """Existing tables a warehouse starts from, read in place."""
@@ -67,12 +105,14 @@ class BaseTables:
 class Warehouse:
     """The state of one order warehouse below ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, base: BaseTables | None = None):
+    def __init__(self, spark: SparkSession, root: str, base: BaseTables | None = None, rows_per_part: int = ROWS_PER_PART):
         self.spark = spark
+        self.rows_per_part = rows_per_part
         self.root = root.rstrip("/")
         self.base = base or BaseTables()
         self._epoch: int | None = None
         self._runs: dict[tuple[str, str, int], str] | None = None
+        self._layouts: dict[tuple[str, str], Layout] = {}
         self._small: dict[str, bool] = {}
         self.written: dict[str, int] = {}
 
@@ -177,6 +217,10 @@ class Warehouse:
             "left_semi",
         ).select(*LANDING_COLUMNS)
 
+    def landed_by(self, load_id: str) -> DataFrame:
+        """The rows that one load landed, recorded or not."""
+        return self.landing_rows().where(F.col("load_id") == F.lit(load_id)).select(*LANDING_COLUMNS)
+
     def land(self, rows: DataFrame, load_id: str) -> None:
         """Write rows of one or more files under a new load id; nothing is recorded yet."""
         rows.select(*[c for c in LANDING_COLUMNS if c != "source_file"], "source_file").withColumn(
@@ -197,22 +241,82 @@ class Warehouse:
 
     # -- published tables --------------------------------------------------------------
 
-    def write_version(self, name: str, df: DataFrame, run_id: str) -> DataFrame:
-        """Write a new version of a table; it is not visible until published.
+    def landed_size(self) -> int:
+        """Rows of the landing table, unrecorded ones included; Parquet footers tell them without a scan."""
+        own = self._path("landing")
+        base = self.base.landing.count() if self.base.landing is not None else 0
+        return base + (self.spark.read.parquet(own).count() if self._exists(own) else 0)
 
-        The rows written are counted while writing and kept in ``written[name]``.
-        """
+    def parts_for(self, rows: int) -> int:
+        return min(MAX_PARTS, max(1, -(-rows // self.rows_per_part)))
+
+    def _write_parts(self, name: str, df: DataFrame, run_id: str, key: str | None, n_parts: int) -> dict[int, tuple[str, int]]:
+        """Write rows as parts of a run: each part with rows, the run and its rows."""
         path = self._path("versions", name, run_id)
-        obs = Observation()
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
-        self.written[name] = int(obs.get["rows"])
-        return self.spark.read.parquet(path)
+        if n_parts == 1:
+            obs = Observation()
+            df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(f"{path}/part=0")
+            return {0: (run_id, int(obs.get["rows"]))}
+        dealt = df.withColumn("part", part_of(key, n_parts)).hint("rebalance", F.col("part"))
+        dealt.write.mode("errorifexists").partitionBy("part").parquet(path)
+        written = self.spark.read.schema(T.StructType([*df.schema.fields, T.StructField("part", T.IntegerType())])).parquet(path)
+        return {r["part"]: (run_id, r["count"]) for r in written.groupBy("part").count().collect()}
+
+    def _read_parts(self, name: str, layout: Layout, wanted: set[int] | None = None) -> DataFrame:
+        paths = [self._path("versions", name, run, f"part={p}") for p, (run, _) in layout.parts.items() if wanted is None or p in wanted]
+        return self.spark.read.schema(layout.schema).parquet(*paths) if paths else self.spark.createDataFrame([], layout.schema)
+
+    def _parts_of(self, keys: DataFrame, key: str, layout: Layout) -> set[int]:
+        """The parts that could hold the keys."""
+        if layout.n_parts == 1:
+            return {0}
+        return {r["part"] for r in keys.select(part_of(key, layout.n_parts).alias("part")).distinct().collect()}
+
+    def write_version(self, name: str, df: DataFrame, run_id: str, key: str | None = None, n_parts: int = 1) -> DataFrame:
+        """Write a whole new version of a table; it is not visible until published.
+
+        With a ``key`` its rows are dealt to ``n_parts`` parts. The rows written are kept in ``written[name]``.
+        """
+        return self._versioned(name, run_id, Layout(df.schema, n_parts, self._write_parts(name, df, run_id, key, n_parts)))
+
+    def merge_version(self, name: str, changed: DataFrame, run_id: str, key: str, gone: DataFrame | None = None) -> DataFrame:
+        """Write a version with the ``changed`` rows in place of those of equal key, and without the keys in ``gone``.
+
+        Only parts that hold such a key are read and written. Both frames are read twice, so pass stored ones.
+        """
+        layout = self._layouts[name, self.current_run(name)]
+        n_parts = self.parts_for(layout.rows)
+        if n_parts > 4 * layout.n_parts:  # the table outgrew its parts: deal all its rows anew
+            layout = Layout(layout.schema, n_parts, self._write_parts(name, self._read_parts(name, layout), f"{run_id}-dealt", key, n_parts))
+        keys = changed.select(key) if gone is None else changed.select(key).unionByName(gone.select(key))
+        touched = self._parts_of(keys, key, layout)
+        parts = {p: held for p, held in layout.parts.items() if p not in touched}
+        if touched:
+            merged = upsert_by_key(self._read_parts(name, layout, touched), changed, key)
+            if gone is not None:
+                left = gone.select(F.col(key).alias("_gone")).distinct()
+                merged = merged.join(left, merged[key].eqNullSafe(left["_gone"]), "left_anti")
+            parts |= self._write_parts(name, merged, run_id, key, layout.n_parts)
+        return self._versioned(name, run_id, Layout(layout.schema, layout.n_parts, parts))
+
+    def _versioned(self, name: str, run_id: str, layout: Layout) -> DataFrame:
+        self._layouts[name, run_id] = layout
+        self.written[name] = layout.rows
+        return self._read_parts(name, layout)
+
+    def rows_of(self, name: str, run_id: str, keys: DataFrame, key: str) -> DataFrame:
+        """The rows of a version whose ``key`` is among ``keys`` (one column, distinct); other parts are not read."""
+        layout = self._layouts[name, run_id]
+        wanted = keys.toDF("_key")
+        rows = self._read_parts(name, layout, self._parts_of(wanted, "_key", layout))
+        return rows.join(wanted, rows[key].eqNullSafe(wanted["_key"]), "left_semi")
 
     def publish(self, names: list[str], run_id: str, at: datetime, kind: str = "published") -> None:
         """Point ``kind`` ('state' or 'published') of each table at the run's version."""
         epoch = self.epoch()
         version = (self.read_log("catalog", CATALOG_SCHEMA).agg(F.max("version")).first()[0] or 0) + 1
-        self.append_log("catalog", self._rows([(n, run_id, epoch, at, kind, version) for n in names], CATALOG_SCHEMA))
+        self.append_log("catalog", self._rows([
+            (n, run_id, epoch, at, kind, version, self._layouts[n, run_id].to_json()) for n in names], CATALOG_SCHEMA))
         runs = self._catalog()
         for n in names:
             runs[(n, kind, epoch)] = run_id
@@ -225,9 +329,10 @@ class Warehouse:
         if self._runs is None:
             cat = self.read_log("catalog", CATALOG_SCHEMA)
             latest = cat.groupBy("table_name", "kind", "epoch").agg(
-                F.max_by("run_id", F.struct("version", "run_id")).alias("run_id")
-            )
-            self._runs = {(r["table_name"], r["kind"], r["epoch"]): r["run_id"] for r in latest.collect()}
+                F.max_by(F.struct("run_id", "layout"), F.struct("version", "run_id")).alias("newest")
+            ).select("table_name", "kind", "epoch", "newest.*").collect()
+            self._runs = {(r["table_name"], r["kind"], r["epoch"]): r["run_id"] for r in latest}
+            self._layouts |= {(r["table_name"], r["run_id"]): Layout.from_json(r["layout"]) for r in latest}
         return self._runs
 
     def current_run(self, name: str, kind: str = "state") -> str | None:
@@ -238,7 +343,11 @@ class Warehouse:
         run = self.current_run(name, kind)
         if run is None:
             return None
-        return self.spark.read.parquet(self._path("versions", name, run))
+        return self.version(name, run)
+
+    def version(self, name: str, run_id: str) -> DataFrame:
+        """One version of a table, published or just written."""
+        return self._read_parts(name, self._layouts[name, run_id])
 
     def published(self, name: str) -> DataFrame | None:
         """The newest version of a table whose run passed every check."""

@@ -344,6 +344,13 @@ def type_landing(spark: SparkSession, source_dir: str) -> DataFrame:
     return incoming.typed_change_lines(Inputs(spark, source_dir).incoming)
 
 
+def rejected_value_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every value that gets a pending file rejected, with its line and column; stored as a table in the shared folder."""
+    inp = Inputs(spark, source_dir)
+    found = incoming.rejected_values(inp.incoming).join(inp.manifest.select("source_file"), "source_file", "left_anti")
+    return reusable(found, "rejected-values")
+
+
 def rejected_incoming_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Queued files holding an unparseable value, which would be rejected whole."""
     inp = Inputs(spark, source_dir)

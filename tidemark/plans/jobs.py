@@ -106,7 +106,7 @@ def ingest_change_files(spark: SparkSession, source_dir: str) -> DataFrame:
     inp = Inputs(spark, source_dir)
     wh = _warehouse(spark, source_dir, "ingest")
     before = wh.manifest().select("source_file")
-    landed, _rejected = runs.ingest(wh, inp.incoming, inp.run_time + timedelta(hours=1))
+    runs.ingest(wh, inp.incoming, inp.run_time + timedelta(hours=1))
     return wh.landed().join(before, "source_file", "left_anti").select(*LANDING_COLUMNS)
 
 

@@ -10,6 +10,7 @@ of truth, and its bad rows are reported on every run until they are corrected up
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta, timezone
 from functools import reduce
@@ -114,7 +115,8 @@ def check_tables(stage: DataFrame, versions: dict[str, DataFrame]) -> dict[str,
 
 
 def _finish(wh: Warehouse, versions: dict[str, DataFrame], failures: DataFrame, run_id: str, run_ts: datetime,
-            record: tuple[list[str], str] | None = None, audit_id: str | None = None) -> RunResult:
+            record: tuple[list[str], str] | None = None, audit_id: str | None = None,
+            before_record: Callable[[RunResult], None] | None = None) -> RunResult:
     """Store the failing rows, move the pointers, audit, and record the files last."""
     failures.write.mode("errorifexists").parquet(wh.failures_path(run_id))
     results = check_results(wh.spark.read.parquet(wh.failures_path(run_id)), orders.ORDER_CHECKS).collect()
@@ -126,15 +128,18 @@ def _finish(wh: Warehouse, versions: dict[str, DataFrame], failures: DataFrame,
     append_audit_once(wh, audit_rows(wh, counts, audit_id, run_ts), audit_id)
     if not failed:
         wh.publish(STORED, run_id, at, kind="published")
-    files = []
-    if record is not None:
-        files, load_id = record
-        wh.record(files, load_id, at)
-    return RunResult(run_id, "failed" if failed else "published", results, counts, files, versions)
+    files, load_id = record or ([], run_id)
+    result = RunResult(run_id, "failed" if failed else "published", results, counts, files, versions)
+    if before_record is not None:
+        before_record(result)
+    if files:
+        wh.record(wh.spark.createDataFrame([(f,) for f in files], "source_file string"), load_id, at)
+    return result
 
 
 def build(wh: Warehouse, run_ts: datetime, run_id: str | None = None, upsert: bool = True,
-          extra_rows: DataFrame | None = None, record: tuple[list[str], str] | None = None, audit_id: str | None = None) -> RunResult:
+          extra_rows: DataFrame | None = None, record: tuple[list[str], str] | None = None, audit_id: str | None = None,
+          before_record: Callable[[RunResult], None] | None = None) -> RunResult:
     """Rebuild every table from the landed log (plus ``extra_rows`` not yet recorded).
 
     With ``upsert`` the dimensions and the fact are merged into their published versions
@@ -166,7 +171,7 @@ def build(wh: Warehouse, run_ts: datetime, run_id: str | None = None, upsert: bo
         "fact_order_change": write("fact_order_change", fact, FACT_COLUMNS),
     }
     failures = failing_rows(check_tables(stage, versions), orders.ORDER_CHECKS)
-    return _finish(wh, versions, failures, run_id, run_ts, record, audit_id)
+    return _finish(wh, versions, failures, run_id, run_ts, record, audit_id, before_record)
 
 
 def merge_events(wh: Warehouse, new_stage: DataFrame, run_id: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -202,20 +207,21 @@ def merge_current(wh: Warehouse, events_now: DataFrame, winners: DataFrame, stor
 
 
 def apply_file_rows(wh: Warehouse, rows: DataFrame, files: list[str], run_ts: datetime,
-                    run_id: str | None = None, audit_id: str | None = None) -> RunResult:
+                    run_id: str | None = None, audit_id: str | None = None,
+                    before_record: Callable[[RunResult], None] | None = None) -> RunResult:
     """Land rows of new files and bring every table up to date incrementally.
 
     Only parts of the tables that hold new or displaced events, or their orders and customers, are
     written, and only what the batch touched is checked again. The files are recorded in the
-    manifest last. ``audit_id`` names the load in the audit log: a load tried again under the
-    same name is logged once.
+    manifest last, after a call of ``before_record``. ``audit_id`` names the load in the audit log: a
+    load tried again under the same name is logged once.
     """
     run_id = run_id or new_id()
     wh.land(rows, run_id)
     new_rows = wh.landed_by(run_id)
     before = wh.current_run("events")
     if before is None:
-        return build(wh, run_ts, run_id, upsert=True, extra_rows=new_rows, record=(files, run_id), audit_id=audit_id)
+        return build(wh, run_ts, run_id, upsert=True, extra_rows=new_rows, record=(files, run_id), audit_id=audit_id, before_record=before_record)
     new_stage = stage_changes(new_rows)
     ev, winners, stored_same = merge_events(wh, new_stage, run_id)
     cur, changes = merge_current(wh, ev, winners, stored_same, run_id)
@@ -234,7 +240,7 @@ def apply_file_rows(wh: Warehouse, rows: DataFrame, files: list[str], run_ts: da
         "order_key": dim_rows.select("order_key"), "customer_key": cust_rows.select("customer_key"),
     }
     failures = updated_failures(wh, run_id, wh.failures_path(before), check_tables(new_stage, versions), touched)
-    return _finish(wh, versions, failures, run_id, run_ts, (files, run_id), audit_id)
+    return _finish(wh, versions, failures, run_id, run_ts, (files, run_id), audit_id, before_record)
 
 
 # Where the relations of the checks are stored.
@@ -287,26 +293,25 @@ def load_next(wh: Warehouse, queue: DataFrame, run_ts: datetime, run_id: str | N
     stem = next_pending(wh, queue)
     if stem is None:
         return RunResult(run_id, "empty")
-    typed = incoming.typed_change_lines(file_lines(queue, stem))
-    if typed.where(F.col("bad_columns").isNotNull()).limit(1).count():
+    lines = file_lines(queue, stem)
+    typed = incoming.typed_change_lines(lines)
+    if not typed.where(F.col("bad_columns").isNotNull()).isEmpty():
+        wh.reject(incoming.rejected_values(lines), run_id)
         return RunResult(run_id, "rejected", files=[stem])
     return apply_file_rows(wh, typed.select(*LANDING_COLUMNS), [stem], run_ts, run_id)
 
 
-def ingest(wh: Warehouse, queue: DataFrame, loaded_at: datetime, load_id: str | None = None) -> tuple[list[str], list[str]]:
-    """Land every accepted pending file without rebuilding; returns (landed, rejected) stems."""
+def ingest(wh: Warehouse, queue: DataFrame, loaded_at: datetime, load_id: str | None = None) -> None:
+    """Land every pending file without a value that fails to parse; such values are logged as rejections."""
     load_id = load_id or new_id()
-    manifest = wh.manifest()
-    typed = incoming.typed_change_lines(queue)
-    rejected = [r[0] for r in incoming.rejected_files(typed, manifest).where(~F.col("already_loaded"))
-                .select("source_file").collect()]
-    pending = [r[0] for r in incoming.pending_files(queue, manifest).select("source_file").collect()]
-    accepted = [f for f in pending if f not in set(rejected)]
-    if accepted:
-        rows = typed.where(F.col("source_file").isin(accepted)).select(*LANDING_COLUMNS)
-        wh.land(rows, load_id)
-    wh.record(accepted, load_id, naive_utc(loaded_at))
-    return accepted, rejected
+    listed = broadcast_if_small(wh.manifest().select("source_file").distinct())
+    pending = queue.withColumn("source_file", incoming.file_stem(F.col("file_name"))).join(listed, "source_file", "left_anti").drop("source_file")
+    bad = reusable(incoming.rejected_values(pending), "rejected")
+    wh.reject(bad, load_id)
+    rejected = broadcast_if_small(bad.select("source_file").distinct())
+    typed = incoming.typed_change_lines(pending).join(rejected, "source_file", "left_anti")
+    wh.land(typed.select(*LANDING_COLUMNS), load_id)
+    wh.record(incoming.queued_files(pending).join(rejected, "source_file", "left_anti"), load_id, naive_utc(loaded_at))
 
 
 def reset(wh: Warehouse, run_ts: datetime, run_id: str | None = None) -> RunResult:

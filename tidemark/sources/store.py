@@ -20,6 +20,7 @@ Layout below ``root``::
     epochs/                                    (epoch, started_at): a reset starts a new epoch
     discarded/                                 (source_file, load_id) of interrupted loads
     failures/<run_id>/                         failing rows of the checks of a run
+    rejections/                                values that do not parse, with file, line and column
 
 A warehouse may start from existing tables (a landing table, a manifest and an audit
 log written elsewhere); they are read in place, as epoch 0, and never written.
@@ -32,7 +33,7 @@ import uuid
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,6 +41,13 @@ from tidemark.operators.upsert import upsert_by_key
 from tidemark.schemas import AUDIT_SCHEMA, LANDING_COLUMNS, LANDING_SCHEMA, MANIFEST_SCHEMA
 from tidemark.session import BROADCAST_ROW_LIMIT, row_count_at_most
 
+# Values that got a file rejected, by the load that tried it.
+REJECTIONS_SCHEMA = "source_file string, line_no bigint, row_num bigint, column_name string, value string, load_id string"
+# One row per load of a followed folder.
+LOADS_SCHEMA = (
+    "batch string, landed_rows bigint, quarantined_rows bigint, new_events bigint, "
+    "dim_order bigint, dim_customer bigint, fact_order_change bigint, dm_open_orders bigint, load_id string"
+)
 OWN_MANIFEST_SCHEMA = T.StructType(
     MANIFEST_SCHEMA.fields
     + [T.StructField("load_id", T.StringType()), T.StructField("epoch", T.LongType())]
@@ -127,7 +135,7 @@ class Warehouse:
         fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return fs.exists(hpath)
 
-    def read_log(self, name: str, schema: T.StructType) -> DataFrame:
+    def read_log(self, name: str, schema: T.StructType | str) -> DataFrame:
         path = self._path(name)
         if self._exists(path):
             return self.spark.read.schema(schema).parquet(path)
@@ -223,22 +231,31 @@ class Warehouse:
 
     def land(self, rows: DataFrame, load_id: str) -> None:
         """Write rows of one or more files under a new load id; nothing is recorded yet."""
+        # Rebalancing by file splits large files over tasks and joins the rows of small ones.
         rows.select(*[c for c in LANDING_COLUMNS if c != "source_file"], "source_file").withColumn(
             "load_id", F.lit(load_id)
-        ).write.mode("append").partitionBy("source_file", "load_id").parquet(self._path("landing"))
+        ).hint("rebalance", F.col("source_file")).write.mode("append").partitionBy("source_file", "load_id").parquet(self._path("landing"))
 
-    def record(self, files: list[str], load_id: str, loaded_at: datetime) -> None:
-        """Append the files to the manifest after their rows are written."""
-        epoch = self.epoch()
+    def record(self, files: DataFrame, load_id: str, loaded_at: datetime) -> None:
+        """Append the files (``source_file``) to the manifest after their rows are written."""
         last = self.manifest_rows().agg(F.max("load_order")).first()[0] or 0
-        rows = [(f, last + i + 1, loaded_at, load_id, epoch) for i, f in enumerate(sorted(files))]
-        if rows:
-            self.append_log("manifest", self._rows(rows, OWN_MANIFEST_SCHEMA))
+        order = F.row_number().over(Window.orderBy("source_file"))  # one row per file of a load
+        self.append_log("manifest", files.select(
+            "source_file", (order + last).cast("bigint").alias("load_order"), F.lit(loaded_at.isoformat(" ")).cast("timestamp_ntz").alias("loaded_at"),
+            F.lit(load_id).alias("load_id"), F.lit(self.epoch()).cast("bigint").alias("epoch"),
+        ))
 
     def discard(self, files: DataFrame) -> None:
         """Mark landed rows of unrecorded loads ``(source_file, load_id)`` as gone."""
         self.append_log("discarded", files.select("source_file", "load_id"))
 
+    def rejections(self) -> DataFrame:
+        """Every value that got a file rejected, with its line and column."""
+        return self.read_log("rejections", REJECTIONS_SCHEMA)
+
+    def reject(self, values: DataFrame, load_id: str) -> None:
+        self.append_log("rejections", values.withColumn("load_id", F.lit(load_id)))
+
     # -- published tables --------------------------------------------------------------
 
     def landed_size(self) -> int:
@@ -349,6 +366,14 @@ class Warehouse:
         """One version of a table, published or just written."""
         return self._read_parts(name, self._layouts[name, run_id])
 
+    def rows_before(self, name: str, attempts: str) -> int:
+        """Rows of a table's newest state that no run with the prefix ``attempts`` wrote."""
+        runs = self.read_log("catalog", CATALOG_SCHEMA).where(
+            (F.col("table_name") == name) & (F.col("kind") == "state") & (F.col("epoch") == self.epoch()) & ~F.col("run_id").startswith(attempts)
+        )
+        newest = runs.agg(F.max_by("layout", "version")).first()[0]
+        return 0 if newest is None else Layout.from_json(newest).rows
+
     def published(self, name: str) -> DataFrame | None:
         """The newest version of a table whose run passed every check."""
         return self.table(name, "published")

@@ -14,6 +14,16 @@ from tidemark.session import broadcast_if_small, reusable
 LONG_LINE = 50
 
 
+#: Line numbers that may be sent to every executor, about 60 MB of them; more are joined by a shuffle.
+LISTED_LINES = 8_000_000
+
+
+def listed(gone: DataFrame) -> DataFrame:
+    """``gone`` of ``repeated_lines``, broadcast if its size allows."""
+    size = gone.agg(F.sum(F.size("gone") + 8)).first()[0] or 0
+    return F.broadcast(gone) if size <= LISTED_LINES else gone
+
+
 def bound(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` computed once however often it is used."""
     return F.transform(F.array(value), use)[0]
@@ -90,7 +100,7 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     """
     docs = with_text_key(docs)
     gone = repeated_lines(docs)
-    found = docs.join(broadcast_if_small(gone), same_text(docs, gone), "left")
+    found = docs.join(listed(gone), same_text(docs, gone), "left")
     return found.select(docs["doc_id"], cleaned(docs["text"], F.col("gone")).alias("cleaned")).select("doc_id", "cleaned.*")
 
 
@@ -98,7 +108,7 @@ def clean_documents(docs: DataFrame) -> DataFrame:
     """``docs`` (doc_id, text, n_chars and any others) with texts as ``remove_repeated_chunks`` leaves them."""
     gone = repeated_lines(with_text_key(docs))
     held = docs.select(F.struct(*docs.columns).alias("row"), *text_key())
-    found = held.join(broadcast_if_small(gone), same_text(held, gone), "left")
+    found = held.join(listed(gone), same_text(held, gone), "left")
     found = found.select("row", cleaned(F.col("row.text"), F.col("gone"))["text"].alias("new"))
     renewed = {"text": F.col("new"), "n_chars": F.length("new").cast("long")}
     return found.select(*(renewed.get(c, F.col("row")[c]).alias(c) for c in docs.columns))

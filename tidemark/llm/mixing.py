@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.llm.text_keys import TEXT_KEY
-from tidemark.session import reusable
+from tidemark.session import broadcast_if_small, reusable
 
 #: The dimensions whose shares of tokens are controlled.
 DIMENSIONS = ("source", "lang", "topic")
@@ -119,6 +119,6 @@ def sample_mix(docs: DataFrame, share: float = 0.8, power: float = 0.8, seed: in
 def keep_drawn(docs: DataFrame, share: float = 0.8, power: float = 0.8, seed: int = 42) -> DataFrame:
     """The rows of ``docs`` that ``sample_mix`` draws, with all their columns."""
     left_out = sample_mix(docs, share, power, seed).where(~F.col("drawn")).select(*TEXT_KEY).distinct()
-    left_out = reusable(left_out, "left-out")
+    left_out = broadcast_if_small(reusable(left_out, "left-out"))
     same = F.xxhash64(docs["text"]).eqNullSafe(left_out["key_hash"]) & docs["doc_id"].cast("long").eqNullSafe(left_out["key_id"])
     return docs.join(left_out, same, "left_anti")

@@ -15,7 +15,7 @@ from pyspark.sql.functions import arrow_udf
 from tidemark.llm.components import connected
 from tidemark.llm.text_keys import TEXT_KEY, same_text, text_key, with_text_key
 from tidemark.llm.words import text_slices
-from tidemark.session import broadcast_if_small, reusable
+from tidemark.session import broadcast_if_small, reusable, spread_thin_scan
 
 #: Bits of a fingerprint, and of each segment whose set bits are counted.
 BITS, SEGMENT = 64, 3
@@ -87,6 +87,7 @@ def similar_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
     if max_bits not in (2, 4):
         raise ValueError("max_bits must be 2 or 4")
     reach = max_bits // 2
+    prints = spread_thin_scan(prints, "fingerprint")  # a small table from which many rows are made
     point = embedding(F.col("fingerprint"))
     steps = [sign * digit for digit in DIGITS.values() for sign in (1, -1)]
     moves = {0}
@@ -96,6 +97,7 @@ def similar_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
     met = near.groupBy("point").agg(F.min("fingerprint").alias("low"), F.max("fingerprint").alias("high")).where("low < high")
     met = broadcast_if_small(reusable(met.select("point"), "met"))
     candidates = reusable(near.join(met, "point", "left_semi").select("fingerprint").distinct(), "candidates")
+    candidates = spread_thin_scan(candidates, "fingerprint")
 
     flips = [sum(1 << b for b in bits) for n in range(reach + 1) for bits in combinations(range(BITS), n)]
     flips = F.array(*(F.lit(signed(f)) for f in flips))
@@ -139,8 +141,8 @@ def keep_one(docs: DataFrame, width: int = 3, max_bits: int = 2) -> DataFrame:
     """
     order = F.struct(F.col("key_id").isNull().alias("last"), *TEXT_KEY)
     members = reusable(grouped(docs, width, max_bits).select("root", *TEXT_KEY), "members")
-    first = members.groupBy("root").agg(F.min(order).alias("first"))
-    others = members.join(first, "root").where(order != F.col("first"))
+    first = members.groupBy("root").agg(F.min(order).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    others = members.join(broadcast_if_small(reusable(first, "first")), "root").where(order != F.col("first"))
     others = broadcast_if_small(reusable(others.select(*TEXT_KEY).distinct(), "others"))
     repeats = members.groupBy(*TEXT_KEY).agg(F.count("*").alias("n")).where("n > 1")
     repeats = broadcast_if_small(reusable(repeats.select(*TEXT_KEY), "repeats"))

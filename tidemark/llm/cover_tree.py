@@ -15,6 +15,8 @@ from tidemark.session import reusable
 
 #: Vectors in a block, on average. Two blocks are compared in one task.
 BLOCK = 1024
+#: Tasks that share the pairs of blocks, at most.
+MOST_TASKS = 20_000
 #: Nodes with so many vectors or fewer are compared directly.
 LEAF = 32
 #: Added to bounds on angles, far above the rounding of double precision.
@@ -133,7 +135,10 @@ def near_vectors(vectors: DataFrame, least_cosine: float = 0.98) -> DataFrame:
     dealt = distinct.join(sizes, "label").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     dealt = dealt.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+    # The rows lie by label so far. A number of partitions keeps small tables from being joined into one task.
+    n_pairs = sizes.agg(F.sum(F.col("blocks") * (F.col("blocks") + 1) / 2)).first()[0] or 1
     dealt = dealt.select("label", "low", "high", "block", "node", "copies", "embedding")
+    dealt = dealt.repartition(int(min(n_pairs, MOST_TASKS)), "label", "low", "high")
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         return compare_blocks(rows, least_cosine)

@@ -6,6 +6,7 @@ A group is one source within one language.
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,7 +25,9 @@ TERMS_PER_BLOCK = 50_000
 #: Cells of a table of terms by sources that are compared at once.
 CELLS = 1 << 20
 #: Rows gathered before a skyband is thinned out, and rows compared at once with those it holds.
-GATHERED, STEP = 200_000, 256
+GATHERED, STEP = 1_000_000, 512
+#: Counts that a task gathers before it adds them up and hands them on.
+GATHERED_COUNTS = 600_000
 
 COUNTS = "lang string, source string, term string, n long, docs long"
 CANDIDATES = "lang string, source string, term string, n long, lang_n long"
@@ -59,6 +62,24 @@ def group_numbers(langs: pa.Array, sources: pa.Array) -> tuple[np.ndarray, np.nd
 
 
 def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per lang, source and term the occurrences and the documents, added up over many slices of texts."""
+    held, waiting = [], 0
+    for counts in slice_counts(batches):
+        held.append(counts)
+        waiting += counts.num_rows
+        if waiting >= GATHERED_COUNTS:
+            yield from added_up(held)
+            held, waiting = [], 0
+    if held:
+        yield from added_up(held)
+
+
+def added_up(counts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    summed = pa.Table.from_batches(counts).group_by(["lang", "source", "term"], use_threads=False).aggregate([("n", "sum"), ("docs", "sum")])
+    return summed.select(["lang", "source", "term", "n_sum", "docs_sum"]).rename_columns(["lang", "source", "term", "n", "docs"]).to_batches(100_000)
+
+
+def slice_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of each slice of texts, per lang, source and term the occurrences and the documents."""
     for batch in batches:
         for rows in text_slices(batch, "text"):
@@ -103,23 +124,41 @@ def compare_sources(terms: pa.Table, groups: pa.Table) -> pa.Table:
     return pa.table({"lang": groups["lang"].take(one), "source": sources.take(pa.array(one)), "item": sources.take(pa.array(other)), "value": sums[one, other]})
 
 
+def kth_smallest(values: np.ndarray, k: int) -> np.ndarray:
+    """The ``k``-th smallest among the first 0, 1, 2... values; larger than any where there are fewer than ``k``."""
+    found = np.full(len(values) + 1, np.iinfo(np.int64).max)
+    smallest = (-values[:k]).tolist()
+    if len(smallest) == k:
+        heapq.heapify(smallest)
+        found[k] = -smallest[0]
+        for place, value in enumerate((-values[k:]).tolist(), k + 1):
+            heapq.heappushpop(smallest, value)
+            found[place] = -smallest[0]
+    return found
+
+
 def undominated(n: np.ndarray, lang_n: np.ndarray, name: np.ndarray, k: int) -> np.ndarray:
     """Places of the terms that fewer than ``k`` others dominate.
 
     A term dominates another if it occurs at least as often in the group, at most as often in the
     language and comes earlier by name. Dominators come first in the order below. A term with
-    ``k`` dominators has as many among the terms kept, so only these are compared.
+    ``k`` dominators has as many among the terms kept, so only these are compared. Most terms
+    fall at once: they come after the ``k``-th name of those kept that are as rare in the language.
     """
     order = np.lexsort((name, lang_n, -n))
-    n, lang_n, name = n[order], lang_n[order], name[order]
+    n, lang_n, name = (np.unique(x[order], return_inverse=True)[1].astype(np.int32) for x in (n, lang_n, name))
     new = np.flatnonzero(np.append(True, (np.diff(n) != 0) | (np.diff(lang_n) != 0)))
     early = np.arange(len(n)) - np.repeat(new, np.diff(np.append(new, len(n)))) < k  # among terms of equal counts
     order, n, lang_n, name = order[early], n[early], lang_n[early], name[early]
     kept = np.zeros(0, np.int64)
     for low in range(0, len(order), STEP):
         at = np.arange(low, min(len(order), low + STEP))
-        rivals = np.concatenate([kept, at])[:, None]
-        dominators = ((n[rivals] >= n[at]) & (lang_n[rivals] <= lang_n[at]) & (name[rivals] < name[at])).sum(axis=0)
+        kept = kept[np.argsort(lang_n[kept], kind="stable")]
+        rare = np.searchsorted(lang_n[kept], lang_n[at], "right")
+        at = at[name[at] < kth_smallest(name[kept], k)[rare]]
+        earlier = (lang_n[kept][:, None] <= lang_n[at]) & (name[kept][:, None] < name[at])
+        beside = (n[at][:, None] >= n[at]) & (lang_n[at][:, None] <= lang_n[at]) & (name[at][:, None] < name[at])
+        dominators = earlier.sum(axis=0, dtype=np.int32) + beside.sum(axis=0, dtype=np.int32)
         kept = np.concatenate([kept, at[dominators < k]])
     return order[kept]
 

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.arrays import bound, running_sums
 from tidemark.llm.text_keys import TEXT_KEY, same_text, text_key, with_text_key
 from tidemark.session import broadcast_if_small, reusable
 
 #: A line with so many words is a passage of its own.
 LONG_LINE = 50
-
+#: Repeated runs of lines with fewer words stay, such as closing brackets or two menu entries.
+LEAST_WORDS = 20
 
 #: Line numbers that may be sent to every executor, about 60 MB of them; more are joined by a shuffle.
 LISTED_LINES = 8_000_000
@@ -24,15 +24,14 @@ def listed(gone: DataFrame) -> DataFrame:
     return F.broadcast(gone) if size <= LISTED_LINES else gone
 
 
-def bound(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with ``value`` computed once however often it is used."""
-    return F.transform(F.array(value), use)[0]
-
-
 def lines_of(text: Column) -> Column:
     return F.split(text, "\n", -1)
 
 
+def word_count(line: Column) -> Column:
+    return F.regexp_count(line, F.lit(r"[^\x20\x09-\x0D]+"))
+
+
 def passages(text: Column) -> Column:
     """The smallest passages of a text: array of (begin, end, passage), with line numbers from 0.
 
@@ -47,7 +46,7 @@ def passages(text: Column) -> Column:
         return F.concat(F.filter(pairs, lambda x: x["end"].isNotNull()), F.transform(long, lambda x: F.struct(x["line"].alias("begin"), x["line"].alias("end"))))
 
     def cut(lines: Column) -> Column:
-        counted = F.transform(lines, lambda x, i: F.struct(i.alias("line"), F.regexp_count(x, F.lit(r"[^\x20\x09-\x0D]+")).alias("words")))
+        counted = F.transform(lines, lambda x, i: F.struct(i.alias("line"), word_count(x).alias("words")))
         return F.transform(bound(F.filter(counted, lambda x: x["words"] > 0), spans), lambda x: F.struct(
             x["begin"].alias("begin"), x["end"].alias("end"),
             F.array_join(F.slice(lines, x["begin"] + 1, x["end"] - x["begin"] + 1), "\n").alias("passage"),
@@ -77,11 +76,30 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     return reusable(later.groupBy(*TEXT_KEY).agg(F.flatten(F.collect_set("lines")).alias("gone")), "gone")
 
 
+def kept_lines(lines: Column, gone: Column) -> Column:
+    """The numbers of the lines that stay: all but ``gone``, and runs of these with fewer than LEAST_WORDS words."""
+    size = F.size(lines)
+
+    def with_short_runs(state: Column) -> Column:
+        stops, words = state["stops"], state["words"]
+
+        def upto(stop: Column, place: Column) -> Column:
+            begin = F.coalesce(F.get(stops, place - 1), F.lit(-1)) + 1
+            held = F.get(words, stop - 1) - F.coalesce(F.get(words, begin - 1), F.lit(0))
+            return F.when((begin < stop) & (held < LEAST_WORDS), F.sequence(begin, stop)).otherwise(F.array(stop))
+
+        return F.filter(F.flatten(F.transform(stops, upto)), lambda line: line < size)
+
+    stops = F.array_except(F.sequence(F.lit(0), size), gone)  # the last stands for the end of the text
+    words = running_sums(F.transform(lines, lambda line: word_count(line).cast("long")))
+    return bound(F.struct(stops.alias("stops"), words.alias("words")), with_short_runs)
+
+
 def cleaned(text: Column, gone: Column) -> Column:
-    """A text without the lines numbered in ``gone``, and how many these were: text, n_removed."""
+    """A text without the lines that ``kept_lines`` leaves out, and how many these were: text, n_removed."""
 
     def without(lines: Column) -> Column:
-        return bound(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone), lambda kept: F.struct(
+        return bound(kept_lines(lines, gone), lambda kept: F.struct(
             F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n").alias("text"),
             (F.size(lines) - F.size(kept)).cast("long").alias("n_removed"),
         ))
@@ -93,8 +111,9 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     """Texts without passages that an earlier document holds: doc_id, text, n_removed.
 
     ``docs`` has doc_id and text; other columns are ignored. A passage is a run of lines of which
-    two or more have words, or one line of LONG_LINE words. Earlier means by doc_id (null last)
-    and place, in the texts as they are given; so every line stays where it occurs first.
+    two or more have words, or one line of LONG_LINE words, and has LEAST_WORDS words or more.
+    Earlier means by doc_id (null last) and place, in the texts as they are given; so every line
+    stays where it occurs first.
     ``n_removed`` counts the lines taken out. Rows that repeat both doc_id and text are treated
     alike. A null text stays null.
     """

@@ -2,53 +2,102 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from re._parser import parse
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.arrays import bound, running_sums
 from tidemark.llm.text_keys import TEXT_KEY, same_text, with_text_key
 from tidemark.session import reusable
 
 
+#: Alternatives that a rule's trigram query may have.
+ALTERNATIVES = 24
+
+
+def strings_of(part: tuple) -> set[str] | None:
+    """All strings that one part of a parsed pattern matches, in lower case; None if they are too many to list."""
+    kind, value = part
+    match str(kind):
+        case "LITERAL":
+            return {chr(value).lower()}
+        case "IN":
+            single = all(str(k) == "LITERAL" for k, _ in value)
+            return {chr(v).lower() for _, v in value} if single else None
+        case "SUBPATTERN":
+            return joined_strings(value[-1])
+        case "BRANCH":
+            found = [joined_strings(branch) for branch in value[1]]
+            return None if None in found else set().union(*found)
+        case "MAX_REPEAT" if value[:2] == (0, 1):
+            found = joined_strings(value[2])
+            return None if found is None else found | {""}
+    return None
+
+
+def joined_strings(parts: Iterable[tuple]) -> set[str] | None:
+    found = {""}
+    for part in parts:
+        ends = strings_of(part)
+        if ends is None or len(found) * len(ends) > ALTERNATIVES:
+            return None
+        found = {a + b for a in found for b in ends}
+    return found
+
+
+def mandatory_strings(pattern: str) -> set[str]:
+    """Strings in lower case of which every match of ``pattern`` holds one; empty if none has three characters.
+
+    Neighbouring parts that match few strings are joined. Of the sets found so, the one whose
+    shortest string is longest says most about a text.
+    """
+    runs, run = [], {""}
+    for part in parse(pattern):
+        ends = strings_of(part)
+        if ends is not None and len(run) * len(ends) <= ALTERNATIVES:
+            run = {a + b for a in run for b in ends}
+            continue
+        runs.append(run)
+        run = ends or {""}
+    best = max([*runs, run], key=lambda r: min(map(len, r)))
+    if min(map(len, best)) < 3:
+        return set()
+    return {w for w in best if not any(other in w for other in best - {w})}
+
+
 @dataclass(frozen=True)
 class Rule:
-    """A kind of secret.
+    """A kind of secret: its pattern, in syntax that Python and Java share.
 
-    ``literals`` are strings of which each match holds one, in lower case; the rule's Boolean
-    trigram query asks for all trigrams of one of them. Without literals of three characters or
-    more the rule has no mandatory trigrams and scans every text. A match counts if its
-    ``group`` has ``least`` characters or more.
+    A match counts if its ``group`` has ``least`` characters or more. A rule whose matches need
+    hold no string of three characters has no mandatory trigrams and scans every text.
     """
 
     kind: str
     pattern: str
     group: int = 0
     least: int = 1
-    literals: tuple[str, ...] = ()
 
     def query(self) -> list[set[str]]:
-        """Alternatives, each a set of trigrams that must all occur; empty if some match has none."""
-        found = [{w[i : i + 3] for i in range(len(w) - 2)} for w in self.literals]
-        return found if all(found) else []
+        """The Boolean trigram query: alternatives, each a set of trigrams that must all occur."""
+        return [{w[i : i + 3] for i in range(len(w) - 2)} for w in sorted(mandatory_strings(self.pattern))]
 
 
 BASE_RULES = (
-    Rule(
-        "assign",
-        r"""((?i)password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
-        group=2, least=6, literals=("password", "passwd", "secret", "token", "api_key", "apikey"),
-    ),
-    Rule("access", r"AKIA[A-Z0-9]+", least=20, literals=("akia",)),
+    Rule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", group=2, least=6),
+    Rule("access", r"AKIA[A-Z0-9]+", least=20),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
 #: Token formats that their issuers document publicly.
 MORE_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", literals=("private key-----",)),
-    Rule("github", r"gh[pousr]_[A-Za-z0-9]{36,}", literals=("ghp_", "gho_", "ghu_", "ghs_", "ghr_")),
-    Rule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}", literals=("xoxa-", "xoxb-", "xoxp-", "xoxr-", "xoxs-")),
-    Rule("google", r"AIza[A-Za-z0-9_-]{35}", literals=("aiza",)),
-    Rule("jwt", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]+", literals=("eyj",)),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("github", r"gh[pousr]_[A-Za-z0-9]{36,}"),
+    Rule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
+    Rule("google", r"AIza[A-Za-z0-9_-]{35}"),
+    Rule("jwt", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]+"),
 )
 
 
@@ -80,16 +129,15 @@ def matches(text: Column, rule: Rule, order: int) -> Column:
     """
     found = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0))
     groups = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group)) if rule.group else found
-    sizes = F.zip_with(F.zip_with(F.split(text, rule.pattern, -1), found, lambda gap, hit: F.struct(F.length(gap).alias("gap"), F.length(hit).alias("hit"))), groups, lambda s, group: s.withField("group", F.length(group)))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,order:int,end:int>>").alias("spans"))
 
-    def add(state: Column, size: Column) -> Column:
-        begin = state["at"] + size["gap"]
-        end = begin + F.coalesce(size["hit"], F.lit(0))
-        span = F.array(F.struct(begin.alias("start"), F.lit(order).alias("order"), end.alias("end")))
-        return F.struct(end.alias("at"), F.when(size["group"] >= rule.least, F.concat(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
+    def spans(hits: Column) -> Column:
+        gaps = F.slice(F.split(text, rule.pattern, -1), F.lit(1), F.size(hits))
+        ends = running_sums(F.zip_with(gaps, hits, lambda gap, hit: (F.length(gap) + F.length(hit)).cast("long")))
+        placed = F.zip_with(hits, ends, lambda hit, end: F.struct((end - F.length(hit)).cast("int").alias("start"), F.lit(order).alias("order"), end.cast("int").alias("end")))
+        held = F.zip_with(placed, groups, lambda span, group: F.when(F.length(group) >= rule.least, span))
+        return F.filter(held, lambda span: span.isNotNull())
 
-    return F.when(F.size(found) > 0, F.aggregate(sizes, start, add, lambda state: state["spans"])).otherwise(start["spans"])
+    return bound(found, lambda hits: F.when(F.size(hits) > 0, spans(hits)))
 
 
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + MORE_RULES) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
-from itertools import accumulate, combinations
+from itertools import accumulate, combinations, product
 
 import numpy as np
 import pyarrow as pa
@@ -74,35 +74,39 @@ def signed(value: int) -> int:
     return value - 2**BITS if value >= 2 ** (BITS - 1) else value
 
 
+def turns(reach: int) -> list[tuple[int, int, int]]:
+    """Every way to turn up to ``reach`` bits: the move of the embedding, the bits, and those of them that are set before."""
+    found = []
+    for bits in (c for n in range(reach + 1) for c in combinations(range(BITS), n)):
+        for was in product((0, 1), repeat=len(bits)):
+            move = sum(DIGITS[b - b % SEGMENT] * (1 - 2 * w) for b, w in zip(bits, was, strict=True))
+            found.append((move, signed(sum(1 << b for b in bits)), signed(sum(w << b for b, w in zip(bits, was, strict=True)))))
+    return found
+
+
 def similar_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
     """Links (a, b) that join all fingerprints within ``max_bits`` bits of each other.
 
     ``prints`` has one distinct long column, ``fingerprint``. Range join: embeddings within the
     Manhattan distance ``max_bits`` share a grid point within half that distance of both, so only
-    fingerprints that meet another at a grid point are candidates. Exact check: two fingerprints
-    differ in at most ``max_bits`` bits if and only if some value lies within half as many bits
-    of both. All candidates around one value are linked to the smallest of them: a group of any
-    size costs one link for each member, and each link is within the distance.
+    fingerprints that meet another at a grid point are compared, and only there. Exact check: two
+    fingerprints differ in at most ``max_bits`` bits if and only if some value lies within half as
+    many bits of both, and that value's embedding is a grid point where they meet. All that reach
+    one value of a grid point are linked to the smallest of them: a group of any size costs one
+    link for each member, and each link is within the distance.
     """
     if max_bits not in (2, 4):
         raise ValueError("max_bits must be 2 or 4")
-    reach = max_bits // 2
+    ways = turns(max_bits // 2)
+    moves = F.array(*(F.lit(m) for m in sorted({move for move, *_ in ways})))
+    ways = F.broadcast(prints.sparkSession.createDataFrame(ways, "move long, bits long, were_set long"))  # of fixed size
     prints = spread_thin_scan(prints, "fingerprint")  # a small table from which many rows are made
-    point = embedding(F.col("fingerprint"))
-    steps = [sign * digit for digit in DIGITS.values() for sign in (1, -1)]
-    moves = {0}
-    for _ in range(reach):
-        moves |= {m + s for m in moves for s in steps}
-    near = prints.select("fingerprint", F.explode(F.transform(F.array(*map(F.lit, sorted(moves))), lambda m: point + m)).alias("point"))
+    near = prints.select("fingerprint", embedding(F.col("fingerprint")).alias("own"), F.explode(moves).alias("move"))
+    near = near.select("fingerprint", "move", (F.col("own") + F.col("move")).alias("point"))
     met = near.groupBy("point").agg(F.min("fingerprint").alias("low"), F.max("fingerprint").alias("high")).where("low < high")
     met = broadcast_if_small(reusable(met.select("point"), "met"))
-    candidates = reusable(near.join(met, "point", "left_semi").select("fingerprint").distinct(), "candidates")
-    candidates = spread_thin_scan(candidates, "fingerprint")
-
-    flips = [sum(1 << b for b in bits) for n in range(reach + 1) for bits in combinations(range(BITS), n)]
-    flips = F.array(*(F.lit(signed(f)) for f in flips))
-    around = candidates.select("fingerprint", F.explode(F.transform(flips, lambda f: F.col("fingerprint").bitwiseXOR(f))).alias("value"))
-    around = reusable(around, "around")
+    meeting = near.join(met, "point", "left_semi").join(ways, "move").where(F.col("fingerprint").bitwiseAND(F.col("bits")) == F.col("were_set"))
+    around = reusable(meeting.select("fingerprint", F.col("fingerprint").bitwiseXOR(F.col("bits")).alias("value")), "around")
     least = around.groupBy("value").agg(F.min("fingerprint").alias("low"), F.max("fingerprint").alias("high")).where("low < high")
     links = around.join(least.drop("high"), "value").select(F.col("low").alias("a"), F.col("fingerprint").alias("b"))
     return links.where((F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)).distinct()

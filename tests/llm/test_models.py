@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from pyspark.sql import functions as F
 from tests.llm.corpus import documents, prose
@@ -92,3 +93,22 @@ def test_toxicity_on_held_out_documents(spark):
     assert sum((rows[i]["score"] >= 0.7) == labels[i][1] for i in tested) > 0.97 * len(tested)
     assert rows[900]["score"] == rows[901]["score"] < 0.5
     assert toxicity.score_toxicity(docs.limit(3), frame.limit(0)).count() == 3
+
+
+def test_families_of_words_vote_where_several_are_heard():
+    # Words and labels are made up for this test: one word of a family is harmless, three are not.
+    rng, ends, texts, toxic = random.Random(1), ["ab", "ec", "id", "of", "ug", "am", "en", "ip", "ot", "us"], [], []
+    for i in range(600):
+        words, bad = prose(i, 40).split(), i % 5 == 0
+        if i % 5 < 2:
+            words[:3] = ["grumpf" + e + "!" for e in (rng.sample(ends, 3) if bad else rng.choices(ends) * 3)]
+        texts.append(" ".join(words))
+        toxic.append(int(bad))
+    model = toxicity.fit(pa.array(texts[:400]), np.array(toxic[:400]))
+    assert ((model.score(pa.array(texts[400:])) >= 0.7) == np.array(toxic[400:], bool)).mean() > 0.97
+
+
+def test_contradictory_and_repeated_labels(spark):
+    docs = documents(spark, ["one", "two", "two", None], [3, 4, 4, None])
+    labels = spark.createDataFrame([(3, 0), (3, 1), (4, 1), (4, 1), (None, 1)], "doc_id long, toxic int")
+    assert toxicity.score_toxicity(docs, labels).count() == 4

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -31,7 +32,9 @@ PATTERNS = (r"!{2,}", r"\b(?:you|they) are (?:a|an|all)\b", r"\b[A-Z]{4,}\b.*\b[
 
 #: Lengths of word beginnings that vote, and the signs of a word at most.
 BEGINNINGS = (4, 5, 6, 7)
-MOST_SIGNS = 1 + len(BEGINNINGS)
+MOST_SIGNS = 1 + 2 * len(BEGINNINGS)
+#: What ends the sign of a beginning, and of a beginning that several different words of a text share.
+ONE, SEVERAL = "…", "……"
 
 
 def plain(words: pa.Array) -> list[str]:
@@ -41,7 +44,15 @@ def plain(words: pa.Array) -> list[str]:
 
 def signs(word: str) -> tuple[str, ...]:
     """What may vote in a word: itself and, for languages that inflect, its first letters."""
-    return (word, *(word[:n] + "…" for n in BEGINNINGS if len(word) > n))
+    return (word, *(word[:n] + end for n in BEGINNINGS if len(word) > n for end in (ONE, SEVERAL)))
+
+
+def words_needed(sign: str) -> int:
+    """How many different words of a text must bear a sign before it votes.
+
+    One rough word is often harmless where several of its family are abuse.
+    """
+    return 2 if sign.endswith(SEVERAL) else 1
 
 
 @dataclass
@@ -55,15 +66,18 @@ class Scorer:
     def votes(self, texts: pa.Array) -> np.ndarray:
         found = np.zeros((len(texts), len(self.weights)))
         words = words_of(texts)
-        voters = np.full((len(words.distinct), MOST_SIGNS), -1)
-        for i, word in enumerate(plain(words.distinct)):
+        distinct, ids = np.unique(np.array(plain(words.distinct), object), return_inverse=True)
+        voters = np.full((len(distinct), MOST_SIGNS), -1)
+        for i, word in enumerate(distinct.tolist()):
             for k, sign in enumerate(signs(word)):
-                if sign in self.lexicon:
-                    voters[i, k] = self.lexicon[sign]
-        heard = (voters >= 0).any(axis=1)[words.ids]
-        rows, called = words.rows[heard], voters[words.ids[heard]]
+                voters[i, k] = self.lexicon.get(sign, -1)
+        ids = ids[words.ids]
+        heard = (voters >= 0).any(axis=1)[ids]
+        rows, ids = np.divmod(np.unique(words.rows[heard] * len(voters) + ids[heard]), max(len(voters), 1))
         for k in range(MOST_SIGNS):
-            found[rows[called[:, k] >= 0], called[called[:, k] >= 0, k]] = 1
+            called = voters[ids, k]
+            np.add.at(found, (rows[called >= 0], called[called >= 0]), 1)
+        found[:, : len(self.lexicon)] = found[:, : len(self.lexicon)] >= [words_needed(sign) for sign in self.lexicon]
         for k, pattern in enumerate(PATTERNS, len(self.lexicon)):
             found[:, k] = pc.match_substring_regex(pc.fill_null(texts, ""), pattern).to_numpy(zero_copy_only=False)
         return found
@@ -80,11 +94,12 @@ def choose_lexicon(texts: pa.Array, toxic: np.ndarray) -> list[str]:
     """Words and beginnings of words that are found much more often in toxic documents than in others."""
     seen: dict[str, list[int]] = {}
     words = words_of(texts)
-    found = [signs(word) for word in plain(words.distinct)]
+    written = plain(words.distinct)
     ends = np.cumsum(words.count())
     for ids, label in zip(np.split(words.ids, ends[:-1]) if len(ends) else [], toxic.tolist(), strict=True):
-        for sign in {sign for i in ids.tolist() for sign in found[i]} - {""}:
-            seen.setdefault(sign, [0, 0])[label] += 1
+        for sign, n_words in Counter(sign for word in {written[i] for i in ids.tolist()} - {""} for sign in signs(word)).items():
+            if n_words >= words_needed(sign):
+                seen.setdefault(sign, [0, 0])[label] += 1
     n = np.bincount(toxic, minlength=2) + 1
     gains = {}
     for word, (clean, bad) in seen.items():
@@ -155,11 +170,15 @@ def held_out(doc_id: Column) -> Column:
 
 
 def learn(docs: DataFrame, labels: DataFrame) -> Scorer:
-    """Fit a scorer on up to FIT_DOCUMENTS labelled documents that are not held out."""
-    known = labels.where("toxic in (0, 1)").select("doc_id", "toxic").where(~held_out(F.col("doc_id")))
-    known = known.dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id")).limit(FIT_DOCUMENTS)
-    texts = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").select("text", "toxic")
-    table = texts.limit(2 * FIT_DOCUMENTS).toArrow().combine_chunks()
+    """Fit a scorer on up to FIT_DOCUMENTS labelled documents that are not held out.
+
+    An id with two different labels teaches nothing; of texts that share an id the least is read.
+    """
+    known = labels.where("toxic in (0, 1)").where(F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
+    known = known.groupBy("doc_id").agg(F.min("toxic").alias("toxic"), F.max("toxic").alias("most")).where("toxic = most").drop("most")
+    known = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIT_DOCUMENTS)
+    texts = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
+    table = texts.orderBy("doc_id").select("text", "toxic").toArrow().combine_chunks()
     if not table.num_rows:
         return fit(pa.array([], pa.string()), np.zeros(0, np.int64))
     batch = table.to_batches()[0]

@@ -1,4 +1,4 @@
-"""Structured Streaming drivers of the warehouse: one file per micro-batch, no watermark.
+"""Structured Streaming drivers of the warehouse: no watermark.
 
 Lateness is unbounded and deletes last for ever, so no state is evicted by time. State
 lives in the warehouse tables, updated from ``foreachBatch``; each micro-batch is keyed

@@ -33,6 +33,20 @@ def test_only_parts_with_changed_keys_are_written(spark, tmp_path):
     assert spark_rows(again.table("t")) == spark_rows(merged)
 
 
+def test_a_build_does_not_move_stored_rows_again(spark, tmp_path, monkeypatch):
+    moved = set()
+    write = Warehouse._write_parts
+
+    def record(self, name, df, *args):
+        if args[-1] is not True:
+            moved.add(name)
+        return write(self, name, df, *args)
+
+    monkeypatch.setattr(Warehouse, "_write_parts", record)
+    runs.build(Warehouse(spark, str(tmp_path / "wh"), BaseTables(landing=sc.landing_df(spark), manifest=sc.manifest_df(spark)), rows_per_part=5), T)
+    assert moved == {"current", "dim_customer"}
+
+
 def test_tables_without_rows_and_grown_tables(spark, tmp_path):
     wh = Warehouse(spark, str(tmp_path / "wh"), rows_per_part=100)
     wh.write_version("t", spark.createDataFrame([], "k long, v int"), "a", "k", 7)

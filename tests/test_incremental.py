@@ -10,7 +10,7 @@ from tidemark.operators.quality import run_checks
 from tidemark.plans import orders
 from tidemark.plans import warehouse as runs
 from tidemark.schemas import LANDING_SCHEMA
-from tidemark.sources.store import BaseTables, Warehouse
+from tidemark.sources.store import BaseTables, Warehouse, neighbours
 from tidemark.sources.tables import stage_changes
 
 T = datetime(2026, 6, 10, tzinfo=timezone.utc)
@@ -33,6 +33,18 @@ def test_only_parts_with_changed_keys_are_written(spark, tmp_path):
     assert spark_rows(again.table("t")) == spark_rows(merged)
 
 
+def test_neighbours_share_a_part_however_far_apart_keys_lie(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    rows = spark.range(100 * 1024).select((F.col("id") * 1_000_003).alias("k"), F.lit(0).alias("v"))
+    wh.write_version("t", rows, "first", "k", 50, neighbours(rows, "k")["k"])
+    wh.publish(["t"], "first", datetime(2026, 1, 1), kind="state")
+    again = Warehouse(spark, str(tmp_path / "wh"))
+    again.table("t")
+    merged = again.merge_version("t", rows.where(f"k between {5000 * 1_000_003} and {5399 * 1_000_003}").withColumn("v", F.lit(1)), "second", "k")
+    assert merged.where("v = 1").count() == 400 and merged.select("k").distinct().count() == 100 * 1024
+    assert spark.read.parquet(str(tmp_path / "wh/versions/t/second")).count() < 0.5 * 100 * 1024
+
+
 def test_a_build_does_not_move_stored_rows_again(spark, tmp_path, monkeypatch):
     moved = set()
     write = Warehouse._write_parts
@@ -47,6 +59,16 @@ def test_a_build_does_not_move_stored_rows_again(spark, tmp_path, monkeypatch):
     assert moved == {"current", "dim_customer"}
 
 
+def test_events_that_a_redelivery_leaves_alone_are_not_written(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"), BaseTables(landing=sc.landing_df(spark), manifest=sc.manifest_df(spark)), rows_per_part=5)
+    runs.build(wh, T)
+    first = wh.landed().agg(F.min("source_file")).first()[0]
+    copies = wh.landed().where(F.col("source_file") == first).withColumn("source_file", F.lit("changes_99"))
+    runs.apply_file_rows(wh, copies, ["changes_99"], T + timedelta(hours=1), "again")
+    for table in ("events", "current", "dim_order", "fact_order_change"):
+        assert not (tmp_path / "wh/versions" / table / "again").exists()
+
+
 def test_tables_without_rows_and_grown_tables(spark, tmp_path):
     wh = Warehouse(spark, str(tmp_path / "wh"), rows_per_part=100)
     wh.write_version("t", spark.createDataFrame([], "k long, v int"), "a", "k", 7)

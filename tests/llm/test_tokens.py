@@ -1,6 +1,7 @@
 """Token counts, binary records and packing against the tokenizers library and brute force."""
 
 import os
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -29,6 +30,18 @@ def test_encoder_gives_the_ids_of_the_library():
     assert encoded == [ids.tobytes() for ids in expected_ids(texts)]
 
 
+def test_remembered_words_take_little_room():
+    encoder, n_words = TokenEncoder(FILE), 50_000
+    text = pa.array([" ".join(f"w{i}" for i in range(n_words))])
+    columns = pa.total_allocated_bytes()
+    tracemalloc.start()
+    encoder.encode(text)
+    held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - columns
+    tracemalloc.stop()
+    assert held < 80 * n_words
+    assert encoder.encode(text).to_pylist() == [ids.tobytes() for ids in expected_ids(text.to_pylist())]
+
+
 def test_piece_counter_agrees_with_greedy_word_pieces():
     first, later = ["a", "ab", "abcd", "b", "x"], ["b", "bc", "c", "cde", "d", "e", "ab"]
     model = WordPiece({"?": 0} | {p: i for i, p in enumerate([*first, *("##" + p for p in later)], 1)}, unk_token="?")

@@ -53,7 +53,11 @@ def words_of(texts: pa.Array) -> Words:
 
 
 def text_slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows with about ``limit`` bytes of text, one row at least."""
+    """Cut a batch into runs of rows with about ``limit`` bytes of text, one row at least.
+
+    Memory that the work on a run left unused goes back to the system before the next one: workers
+    live on from job to job, and each would keep the most that it ever took.
+    """
     if not batch.num_rows:
         return
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
@@ -61,3 +65,4 @@ def text_slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) ->
     starts = np.flatnonzero(np.diff(piece, prepend=-1))
     for a, b in zip(starts, [*starts[1:], batch.num_rows], strict=True):
         yield batch.slice(a, b - a)
+        pa.default_memory_pool().release_unused()
